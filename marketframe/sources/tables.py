@@ -87,11 +87,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a folder (or file) of Parquet rows of one table."""
+    """Streaming read of one table's Parquet rows: a folder that receives new files, or a single file.
+
+    The file source watches folders, so a single stored file is read as its
+    folder filtered to that file name.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, _, file_name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
 
 
