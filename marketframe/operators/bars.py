@@ -43,6 +43,12 @@ def make_bars(trades: DataFrame, bar_size: str) -> DataFrame:
     return bars.withColumn("wap", _wap()).select(*BAR_COLUMNS)
 
 
+def sort_bars(bars: DataFrame, keys=("con_id",)) -> DataFrame:
+    """Each instrument's bars together and in time order: hash-partitioned on the keys,
+    sorted inside each partition (no global sort)."""
+    return bars.repartition(*keys).sortWithinPartitions(*keys, "bar_start")
+
+
 def resample_bars(bars: DataFrame, bar_size: str) -> DataFrame:
     """Coarser bars from finer ones: first open, last close, extremes, sums.
 

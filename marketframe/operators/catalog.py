@@ -227,6 +227,14 @@ def pending_pages(tabs: DataFrame, pages: DataFrame) -> DataFrame:
     return todo.groupBy("tab_link").agg(F.min("url").alias("source_url"))
 
 
+def union_listings(*parts: DataFrame) -> DataFrame:
+    """Concatenate listing results of several pages or products; duplicates stay."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
 CATALOG_COLUMNS = ["product", "region", "country", "exchange", "page_no", "row_no", "broker_symbol", "description",
                    "link", "con_id", "symbol", "currency"]
 
@@ -241,7 +249,7 @@ def build_catalog(elements: DataFrame, pages: DataFrame) -> dict[str, DataFrame]
     regions = extract_regions(elements).select(
         url_param(F.col("url"), "p").alias("product"), "region", F.col("link").alias("region_url"))
     exchanges = extract_exchanges(elements).select(
-        F.col("url").alias("region_url"), "country", "exchange", F.col("exchange_link").alias("exchange_url"))
+        F.col("url").alias("region_url"), "country", "exchange", F.col("exchange_link").alias("exchange_url"), "products", "hours")
     pagination = extract_pagination(elements).withColumnRenamed("url", "exchange_url")
     listing_pages = page_urls(pagination.withColumnRenamed("exchange_url", "url")).withColumnRenamed("source_url", "exchange_url")
     symbols = extract_symbols(elements, pages).withColumnRenamed("url", "page_url")
@@ -250,4 +258,13 @@ def build_catalog(elements: DataFrame, pages: DataFrame) -> dict[str, DataFrame]
     fetched = latest_pages(pages).select(F.col("url").alias("page_url"))
     empty = (walk.join(fetched, "page_url").join(symbols.select("page_url").distinct(), "page_url", "left_anti")
              .select("product", "region", "country", "exchange", "page_no", "page_url"))
-    return {"catalog": catalog, "pages_without_listing": empty}
+    products = regions.select("product", "region", F.col("region_url").alias("link"))
+    sites = extract_websites(elements).withColumnRenamed("url", "exchange_url")
+    exchange_level = (regions.join(exchanges, "region_url").join(sites, "exchange_url", "left")
+                      .select("product", "region", "country", "exchange", F.col("exchange_url").alias("exchange_link"),
+                              "products", "hours", "website").dropDuplicates())
+    tabs = (regions.join(exchanges, "region_url")
+            .join(extract_tabs(elements).withColumnRenamed("url", "exchange_url"), "exchange_url")
+            .join(pagination, "exchange_url", "left")
+            .select("product", "region", "country", "exchange", "tab", "tab_link", "first_page_link", "n_pages"))
+    return {"catalog": catalog, "pages_without_listing": empty, "products": products, "exchanges": exchange_level, "tabs": tabs}

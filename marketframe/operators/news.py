@@ -47,7 +47,9 @@ def historical_news(news: DataFrame, con_ids: Sequence[int] | None = None, provi
                  F.struct("ts", F.col("article_text").isNull(), "provider", "headline")).alias("f"))
     one = one.select("con_id", "article_id", "f.*")
     w = Window.partitionBy("con_id").orderBy(F.desc("ts"), F.asc("article_id"))
-    counted = one.withColumn("__rn", F.row_number().over(w)).withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy("con_id")))
+    counts = one.groupBy("con_id").agg(F.count(F.lit(1)).alias("__n"))
+    newest = one.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k)
+    counted = newest.join(counts, "con_id")
     body = F.col("article_text") if with_body else F.lit(None).cast("string")
-    return counted.where(F.col("__rn") <= k).select(
+    return counted.select(
         "con_id", "article_id", "ts", "provider", "headline", (F.col("__n") > k).alias("has_more"), body.alias("body"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import catalog as ops
 from marketframe.session import scratch_path
-from marketframe.sources.store import read_partitioned
+from marketframe.sources.store import path_exists, read_partitioned
 from marketframe.sources.tables import Tables
 
 
@@ -72,20 +72,46 @@ def pending_pages_job(spark: SparkSession, root: str) -> DataFrame:
     return ops.pending_pages(ops.extract_tabs(el), pages)
 
 
+#: Catalogue levels, the partition keys each is stored under, and their sort order.
+LEVELS = {
+    "products": (["product", "region"], ["product", "region"]),
+    "exchanges": (["product", "region"], ["country", "exchange"]),
+    "tabs": (["product", "region", "country", "exchange"], ["tab"]),
+    "listings": (["product", "region"], ["exchange", "page_no", "row_no"]),
+}
+
+
+def write_catalog(df: DataFrame, level: str, path: str) -> None:
+    """Store one catalogue level below ``path/level`` partitioned by its keys.
+
+    Dynamic partition overwrite replaces only the key folders present in
+    ``df``; an empty level writes nothing.
+    """
+    keys, order = LEVELS[level]
+    if df.isEmpty():
+        return
+    (df.repartition(*keys).sortWithinPartitions(*keys, *order).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{path}/{level}"))
+
+
 def store_catalog(spark: SparkSession, pages: DataFrame, path: str) -> dict[str, DataFrame]:
-    """Build the catalogue from stored pages and write it by product and region.
+    """Build the catalogue from stored pages and write its four levels by their keys.
 
-    Pages are parsed once; the element rows are checkpointed because four
-    extractors read them.  Dynamic partition overwrite replaces only the
-    (product, region) folders this run rebuilt.  Listing pages that were
-    fetched but hold no listing table go to a report next to the catalogue.
+    Pages are parsed once; the element rows are checkpointed because all
+    extractors read them.  Dynamic partition overwrite replaces only the key
+    folders this run rebuilt.  Listing pages that were fetched but hold no
+    listing table go to a report next to the catalogue.
     """
     elements = ops.page_elements(pages).checkpoint(eager=True)
     built = ops.build_catalog(elements, pages)
-    (built["catalog"].repartition("product", "region").sortWithinPartitions("exchange", "page_no", "row_no")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("product", "region").parquet(f"{path}/listings"))
+    for level in ("products", "exchanges", "tabs"):
+        write_catalog(built[level], level, path)
+    write_catalog(built["catalog"], "listings", path)
     built["pages_without_listing"].write.mode("overwrite").parquet(f"{path}/pages_without_listing")
-    catalog = read_partitioned(spark, f"{path}/listings", built["catalog"].schema)
+    if path_exists(spark, f"{path}/listings"):
+        catalog = read_partitioned(spark, f"{path}/listings", built["catalog"].schema)
+    else:
+        catalog = spark.createDataFrame([], built["catalog"].schema)
     return {"catalog": catalog.select(*ops.CATALOG_COLUMNS),
             "pages_without_listing": spark.read.parquet(f"{path}/pages_without_listing")}
 
@@ -95,6 +121,13 @@ def catalog_build_job(spark: SparkSession, root: str) -> DataFrame:
     return store_catalog(spark, Tables(spark, root).catalog_pages, scratch_path(spark, "catalog"))["catalog"]
 
 
+def list_exchanges(spark: SparkSession, catalog_path: str, product: str, region: str) -> DataFrame:
+    """The exchanges of one (product, region) pair from a stored catalogue, partition-pruned."""
+    ex = spark.read.parquet(f"{catalog_path}/exchanges")
+    return (ex.where((F.col("product") == product) & (F.col("region") == region))
+            .select("country", "exchange", "exchange_link", "products", "hours", "website"))
+
+
 def list_symbols(spark: SparkSession, catalog_path: str, product: str, region: str, exchange: str) -> DataFrame:
     """One exchange's symbols from a stored catalogue: partition-pruned on (product, region)."""
     listings = spark.read.parquet(f"{catalog_path}/listings")

@@ -111,3 +111,21 @@ def test_catalog_walk(spark):
         ("stk", "North", "Northland", "A", 2, 1, "CCC"), ("stk", "North", "Northland", "A", 2, 2, " ")]
     empty = [(r.exchange, r.page_no) for r in out["pages_without_listing"].collect()]
     assert empty == [("B", 1)]
+
+
+def test_store_levels_and_read_back(spark, tmp_path):
+    from marketframe.plans.catalog import list_exchanges, list_symbols, store_catalog
+
+    ex_a = f"{BASE}/exchange?e=A"
+    pages = _pages(spark, [
+        (f"{BASE}/products?p=stk", 200, PRODUCT),
+        (f"{BASE}/products?p=stk&region=north", 200, REGION),
+        (ex_a, 200, _exchange_page(SYM_ROWS[:2])),
+    ])
+    path = str(tmp_path / "catalog")
+    out = store_catalog(spark, pages, path)
+    assert out["catalog"].count() == 2
+    ex = sorted((r.exchange, r.country, r.website) for r in list_exchanges(spark, path, "stk", "North").collect())
+    assert ex[0] == ("A", "Northland", "https://www.site.test") and len(ex) == 4
+    assert list_symbols(spark, path, "stk", "North", "A").count() == 2
+    assert spark.read.parquet(f"{path}/tabs").where("exchange = 'A'").count() == 2
