@@ -143,3 +143,14 @@ def list_exchange_symbols_job(spark: SparkSession, root: str) -> DataFrame:
     if first is None:
         return list_symbols(spark, path, "", "", "")
     return list_symbols(spark, path, first["product"], first["region"], first["exchange"])
+
+
+def list_exchanges_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exchanges of the first (product, region) pair of a freshly built catalogue, read back partition-pruned."""
+    path = scratch_path(spark, "catalog")
+    stored = store_catalog(spark, Tables(spark, root).catalog_pages, path)["catalog"]
+    first = stored.agg(F.min(F.struct("product", "region"))).first()[0]
+    if first is None or not path_exists(spark, f"{path}/exchanges"):
+        return spark.createDataFrame([], "country string, exchange string, exchange_link string, products string, "
+                                         "hours string, website string")
+    return list_exchanges(spark, path, first["product"], first["region"])

@@ -22,12 +22,13 @@ def write_bar_files(bars: DataFrame, path: str) -> None:
     """One date-ordered CSV per (con_id, bar_size, basis) in folders named by those keys.
 
     All rows of a key go to one task (``repartition`` on the keys), which
-    sorts them by bar start and writes them as that key's only file.
+    sorts them by bar start and writes them as that key's only file.  ``path``
+    must not exist yet: an export never replaces or deletes existing files.
     """
     rows = bars.select(*BAR_FILE_KEYS, "bar_start", _bar_date(F.col("bar_size"), F.col("bar_start")).alias("date"),
                        *[F.col(c).cast("string").alias(c) for c in BAR_FILE_COLUMNS if c != "date"])
     (rows.repartition(*BAR_FILE_KEYS).sortWithinPartitions(*BAR_FILE_KEYS, "bar_start").drop("bar_start")
-     .write.mode("overwrite").partitionBy(*BAR_FILE_KEYS).option("header", True).csv(path))
+     .write.mode("errorifexists").partitionBy(*BAR_FILE_KEYS).option("header", True).csv(path))
 
 
 def import_csv_tree(spark: SparkSession, root: str, path_regex: str, keys: Sequence[str], columns: Sequence[str],
@@ -69,7 +70,8 @@ SEARCH_HIT_COLUMNS = ["conId", "symbol", "secType", "primaryExchange", "currency
 
 
 def write_search_hits(hits: DataFrame, instruments: DataFrame, path: str) -> None:
-    """Search hits as flat eight-column CSV; every derivative type is preceded by a space."""
+    """Search hits as flat eight-column CSV, one folder per pattern; every derivative type is preceded
+    by a space.  ``path`` must not exist yet."""
     from marketframe.operators.common import first_by
 
     inst = first_by(instruments.select("con_id", "exchange", "symbol", "sec_type", "primary_exchange", "currency",
@@ -80,7 +82,7 @@ def write_search_hits(hits: DataFrame, instruments: DataFrame, path: str) -> Non
                    F.col("primary_exchange").alias("primaryExchange"), "currency", deriv.alias("derivSecTypes"),
                    "description", F.col("issuer_id").alias("issuerId"))
     (out.repartition("pattern").sortWithinPartitions("pattern", "rank").drop("rank")
-     .write.mode("overwrite").partitionBy("pattern").option("header", True).option("escape", '"')
+     .write.mode("errorifexists").partitionBy("pattern").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -115,7 +117,7 @@ def import_contract_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_contract_dump(instruments: DataFrame, path: str) -> None:
-    """Instruments in the packed dump layout (the inverse of ``import_contract_dump``)."""
+    """Instruments in the packed dump layout (the inverse of ``import_contract_dump``); ``path`` must not exist yet."""
     from marketframe.operators.common import sequential_index
 
     fields = [F.col("con_id").cast("string"), F.col("symbol"), F.col("sec_type"), F.lit(""), F.lit("0"), F.lit(""), F.lit(""),
@@ -123,5 +125,5 @@ def write_contract_dump(instruments: DataFrame, path: str) -> None:
               F.col("description"), F.concat(F.coalesce(F.col("issuer_id"), F.lit("")), F.lit("combo:"))]
     packed = F.concat_ws(",", *[F.coalesce(x, F.lit("")) for x in fields])
     rows = sequential_index(instruments, ["con_id", "exchange", "symbol"], name="idx")
-    (rows.select(F.col("idx").cast("string").alias("idx"), packed.alias("packed")).write.mode("overwrite")
+    (rows.select(F.col("idx").cast("string").alias("idx"), packed.alias("packed")).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("quoteAll", True).csv(path))

@@ -129,3 +129,21 @@ def test_store_levels_and_read_back(spark, tmp_path):
     assert ex[0] == ("A", "Northland", "https://www.site.test") and len(ex) == 4
     assert list_symbols(spark, path, "stk", "North", "A").count() == 2
     assert spark.read.parquet(f"{path}/tabs").where("exchange = 'A'").count() == 2
+
+
+def test_list_exchanges_reads_back_one_pair(spark, data_dir):
+    """The stored exchanges of the first (product, region) pair equal the exchanges the walk builds for it."""
+    import os
+
+    from marketframe.plans.catalog import list_exchanges_job
+    from marketframe.sources.tables import Tables
+
+    root = os.path.join(data_dir, "sf0.01")
+    pages = Tables(spark, root).catalog_pages
+    built = c.build_catalog(c.page_elements(pages), pages)
+    first = built["catalog"].agg(F.min(F.struct("product", "region"))).first()[0]
+    want = built["exchanges"].where((F.col("product") == first["product"]) & (F.col("region") == first["region"]))
+    cols = ["country", "exchange", "exchange_link", "products", "hours", "website"]
+    got = list_exchanges_job(spark, root)
+    assert got.count() > 0
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(map(tuple, want.select(*cols).collect()), key=str)
