@@ -115,10 +115,16 @@ def trailing_breaches(order_log: DataFrame, trades: DataFrame) -> DataFrame:
                  pct.alias("pct"), F.col("aux_price").alias("amt"), init.alias("init"))
     o = o.where(F.col("pct").isNotNull() | F.col("amt").isNotNull())
     t = distinct_by(trades.select("con_id", "ts", "seq", "price"), "seq")
-    j = o.join(t, (o.con_id == t.con_id) & (t.ts >= o.o_ts)).drop(t.con_id)
-    w = Window.partitionBy("perm_id").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    j = o.join(t, (o.con_id == t.con_id) & (t.ts >= o.o_ts)).drop(t.con_id).withColumn("__h", F.date_trunc("hour", "ts"))
+    # Running extreme per order, split by hour: the extreme of the order's earlier hours (a window over one row
+    # per order and hour) joins the running extreme inside the hour, so no order's trades sit in one task.
+    hours = j.groupBy("perm_id", "__h").agg(F.max("price").alias("__hmax"), F.min("price").alias("__hmin"))
+    prior = Window.partitionBy("perm_id").orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("perm_id", "__h", F.max("__hmax").over(prior).alias("__pmax"), F.min("__hmin").over(prior).alias("__pmin"))
+    j = j.join(hours, ["perm_id", "__h"])
+    w = Window.partitionBy("perm_id", "__h").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sell = F.col("act") != "BUY"
-    ext = F.when(sell, F.max("price").over(w)).otherwise(F.min("price").over(w))
+    ext = F.when(sell, F.greatest(F.max("price").over(w), F.col("__pmax"))).otherwise(F.least(F.min("price").over(w), F.col("__pmin")))
     j = j.withColumn("__ext", ext)
     pct_level = F.when(sell, F.col("__ext") * (1 - F.col("pct") / 100)).otherwise(F.col("__ext") * (1 + F.col("pct") / 100))
     amt_level = F.when(sell, F.col("__ext") - F.col("amt")).otherwise(F.col("__ext") + F.col("amt"))

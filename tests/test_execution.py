@@ -58,3 +58,65 @@ def test_window_sums_match_direct(spark):
         assert (r.twap is None) == (twap is None)
         if twap is not None:
             assert abs(r.twap - twap) < 1e-6
+
+
+def _direct_breach(order, trades):
+    """First trade at or after the order whose price crosses the trailing level, walked trade by trade."""
+    perm, con, ts, action, pct, amt, init = order
+    sell = action.strip().upper() != "BUY"
+    ext, out = None, (None, None)
+    for con_t, t_ts, seq, price in sorted({t[2]: t for t in trades}.values(), key=lambda t: (t[1], t[2])):
+        if con_t != con or t_ts < ts:
+            continue
+        ext = price if ext is None else (max(ext, price) if sell else min(ext, price))
+        if pct is not None:
+            raw = ext * (1 - Decimal(str(pct)) / 100) if sell else ext * (1 + Decimal(str(pct)) / 100)
+        else:
+            raw = ext - amt if sell else ext + amt
+        level = raw if init is None else (max(raw, init) if sell else min(raw, init))
+        if (price <= level) if sell else (price >= level):
+            return seq, level
+    return out
+
+
+def test_trailing_breaches_match_direct_walk(spark):
+    from marketframe.operators.execution import trailing_breaches
+
+    rnd = random.Random(3)
+    trades = []
+    seq = 0
+    for con in (1, 2):
+        px = Decimal(100)
+        ts = T0
+        for _ in range(400):
+            seq += 1
+            ts = ts + dt.timedelta(minutes=rnd.choice([1, 3, 9, 20]))
+            px = max(Decimal(1), px + Decimal(rnd.randint(-60, 60)) / 100)
+            trades.append((con, ts, seq, px))
+    trades.append(trades[10])  # a replayed copy of one trade
+    orders = [  # perm_id, con_id, ts, action, trailing percent, trail amount, initial stop
+        (1, 1, T0 + dt.timedelta(hours=1), "SELL", 2.0, None, None),
+        (2, 1, T0 + dt.timedelta(hours=2), " buy", None, Decimal("1.5"), None),
+        (3, 2, T0, "SELL", None, Decimal("0.8"), Decimal("99.5")),
+        (4, 2, T0 + dt.timedelta(hours=30), "BUY", 1.0, None, Decimal("1000")),
+        (5, 1, T0 + dt.timedelta(days=30), "SELL", 1.0, None, None),  # no trade after it
+    ]
+    log = []
+    for perm, con, ts, action, pct, amt, init in orders:
+        attrs = {}
+        if pct is not None:
+            attrs["trailingPercent"] = str(pct)
+        if init is not None:
+            attrs["trailStopPrice"] = str(init)
+        log.append((perm, perm, 0, "A", con, ts, action, "TRAIL", Decimal(10), None, None, amt, "DAY", None, None, True, None, None, attrs))
+    got = {r.perm_id: (r.breach_seq, r.level) for r in trailing_breaches(
+        spark.createDataFrame(log, SCHEMAS["order_log"]),
+        spark.createDataFrame([(c, t, s, p, Decimal(1), "X", None, False, False) for c, t, s, p in trades], SCHEMAS["trades"])).collect()}
+    assert set(got) == {o[0] for o in orders}
+    assert sum(v[0] is not None for v in got.values()) >= 2 and got[5] == (None, None)
+    for o in orders:
+        seq_want, level_want = _direct_breach(o, trades)
+        seq_got, level_got = got[o[0]]
+        assert seq_got == seq_want
+        if level_want is not None:
+            assert abs(level_got - level_want) < Decimal("1e-6")
