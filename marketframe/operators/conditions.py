@@ -49,9 +49,24 @@ def first_triggers(conditions: DataFrame, trades: DataFrame) -> DataFrame:
     events = market.select("rule_id", "position", "ts", "seq", truth.alias("truth"))
     clock = c.where(F.col("kind") == "time").select("rule_id", "position", F.col("at").alias("ts"), F.lit(None).cast("bigint").alias("seq"),
                                                     F.lit(None).cast("boolean").alias("truth"))
-    ev = events.unionByName(clock)
-    w = Window.partitionBy("rule_id").orderBy("ts", F.col("seq").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    states = [F.coalesce(F.last(F.when(F.col("position") == p, F.col("truth")), ignorenulls=True).over(w), F.lit(False))
+    ev = events.unionByName(clock).withColumn("__h", F.date_trunc("hour", "ts"))
+    # Each condition's latest truth is carried per (rule, hour): the last value of the rule's earlier hours
+    # (a window over one row per rule and hour) fills in until the hour gives its own, so no rule's events
+    # sit in one task.
+    if n_pos >= 0:
+        order = F.struct("ts", F.coalesce("seq", F.lit(-(2 ** 63))))
+        hour_last = ev.groupBy("rule_id", "__h").agg(*[
+            F.max_by("truth", F.when((F.col("position") == p) & F.col("truth").isNotNull(), order)).alias(f"__l{p}")
+            for p in range(n_pos + 1)])
+        prior = Window.partitionBy("rule_id").orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)
+        hour_last = hour_last.select(F.col("rule_id").alias("__rid"), F.col("__h").alias("__hh"),
+                                     *[F.last(f"__l{p}", ignorenulls=True).over(prior).alias(f"__c{p}") for p in range(n_pos + 1)])
+        on = (ev["rule_id"] == hour_last["__rid"]) & ev["__h"].eqNullSafe(hour_last["__hh"])
+        ev = ev.join(hour_last, on).drop("__rid", "__hh")
+    w = (Window.partitionBy("rule_id", "__h").orderBy("ts", F.col("seq").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    states = [F.coalesce(F.last(F.when(F.col("position") == p, F.col("truth")), ignorenulls=True).over(w), F.col(f"__c{p}"),
+                         F.lit(False))
               for p in range(n_pos + 1)]
     ev = ev.select("rule_id", "ts", "seq", F.array(*states).alias("m")) if n_pos >= 0 else ev.select("rule_id", "ts", "seq", F.array().alias("m"))
     meta = c.groupBy("rule_id").agg(F.sort_array(F.collect_list(F.struct("position", "kind", "at", "is_more", "and_next"))).alias("conds"))
