@@ -22,9 +22,18 @@ from marketframe.operators.common import distinct_by
 
 
 def _trade_metrics(trades: DataFrame) -> DataFrame:
-    t = distinct_by(trades.select("con_id", "ts", "seq", "price", "size"), "seq").withColumn("day", F.to_date("ts"))
-    day_w = Window.partitionBy("con_id", "day").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("day_volume", F.sum(F.coalesce("size", F.lit(0))).over(day_w))
+    t = (distinct_by(trades.select("con_id", "ts", "seq", "price", "size"), "seq")
+         .withColumn("day", F.to_date("ts")).withColumn("__vh", F.date_trunc("hour", "ts")))
+    # The day's running volume is split by (instrument, day, hour): the volume of the day's earlier hours
+    # (a window over one row per instrument and hour) plus a running sum inside the hour, so a hot
+    # instrument's day spreads over its hours instead of sitting in one task.
+    size = F.coalesce("size", F.lit(0))
+    hours = t.groupBy("con_id", "day", "__vh").agg(F.sum(size).alias("__hv"))
+    before = Window.partitionBy("con_id", "day").orderBy("__vh").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select("con_id", "day", "__vh", F.coalesce(F.sum("__hv").over(before), F.lit(0)).alias("__prev_v"))
+    hour_w = Window.partitionBy("con_id", "day", "__vh").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t = (t.join(hours, ["con_id", "day", "__vh"])
+         .withColumn("day_volume", F.col("__prev_v") + F.sum(size).over(hour_w)).drop("__vh", "__prev_v"))
     closes = t.groupBy("con_id", "day").agg(F.max_by("price", F.struct("ts", "seq")).alias("__close"))
     prev = closes.select("con_id", "day", F.lag("__close").over(Window.partitionBy("con_id").orderBy("day")).alias("prev_close"))
     t = t.join(prev, ["con_id", "day"], "left")

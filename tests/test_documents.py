@@ -73,3 +73,29 @@ def test_first_triggers_left_fold(spark):
     naive = T0.replace(tzinfo=None)
     assert got[2] == (naive + dt.timedelta(minutes=3), None)
     assert got[3] == (naive + dt.timedelta(minutes=2), 2)
+
+
+def test_first_triggers_day_volume_across_hours(spark):
+    # Made-up trades: one instrument over two UTC days, several per hour, one with no size.
+    import random
+    rnd = random.Random(7)
+    rows, seq = [], 0
+    for day in range(2):
+        for k in range(40):
+            seq += 1
+            ts = T0 + dt.timedelta(days=day, minutes=rnd.randrange(0, 300))
+            size = None if seq == 5 else Decimal(rnd.randrange(0, 20))
+            rows.append((1, ts, seq, Decimal(100), size, "X", None, False, False))
+    trades = spark.createDataFrame(rows, SCHEMAS["trades"])
+    thresholds = [1.0, 50.0, 150.0, 300.0, 390.0, 10_000.0]
+    cond = spark.createDataFrame([(i, 0, "volume", 1, th, None, True, False) for i, th in enumerate(thresholds)],
+                                 "rule_id long, position int, kind string, con_id long, threshold double, at timestamp, is_more boolean, and_next boolean")
+    got = {r.rule_id: r.trigger_seq for r in first_triggers(cond, trades).collect()}
+    walk, vol, day = [], 0, None
+    for r in sorted(rows, key=lambda r: (r[1], r[2])):
+        if r[1].date() != day:
+            day, vol = r[1].date(), 0
+        vol += int(r[4] or 0)
+        walk.append((vol, r[2]))
+    for i, th in enumerate(thresholds):
+        assert got[i] == next((s for v, s in walk if v >= th), None)
