@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import decontamination, language, line_rules, mixing, near_duplicates, token_store, toxicity
+from marketframe.llm import (decontamination, fuzzy_lines, language, line_rules, mixing, near_duplicates, token_store, toxicity,
+                              warc)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +60,14 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, and which."""
     return decontamination.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's record in the WARC archives."""
+    return warc.archive_pages(table(spark, root, "pages"))
+
+
+def line_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that lose lines which others hold already, and which lines."""
+    found = fuzzy_lines.repeated_lines(table(spark, root, "documents"))
+    return found.select("doc_id", F.size("removed").alias("n_removed"), "removed", "text_key")

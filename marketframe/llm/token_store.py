@@ -72,7 +72,7 @@ def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class CachedEncoder:
     """Encodes columns of text, each different piece once as long as the cache holds it."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 400_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 900_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -139,11 +139,16 @@ def re_pair(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 10
         if not chosen:
             break
         order = np.sort(np.array(chosen, np.uint64))
-        place = np.minimum(np.searchsorted(order, pairs), len(order) - 1)
-        at = np.flatnonzero((order[place] == pairs) & ~last[:-1])
+        is_left, is_right = np.zeros(first_rule + len(rules), bool), np.zeros(first_rule + len(rules), bool)
+        is_left[list(lefts)], is_right[list(rights)] = True, True
+        at = np.flatnonzero(is_left[symbols[:-1]] & is_right[symbols[1:]] & ~last[:-1])
+        place = np.minimum(np.searchsorted(order, pairs[at]), len(order) - 1)
+        hit = order[place] == pairs[at]
+        at, place = at[hit], place[hit]
         run = np.flatnonzero(np.concatenate([[True], np.diff(at) != 1]))  # x x x x: every other pair counts
-        at = at[(np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0]
-        symbols[at] = first_rule + len(rules) + place[at]
+        even = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
+        at, place = at[even], place[even]
+        symbols[at] = first_rule + len(rules) + place
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
