@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import (decontamination, fuzzy_lines, language, line_rules, mixing, near_duplicates, token_store, toxicity,
-                              warc)
+from marketframe.llm import (decontamination, fuzzy_lines, language, line_rules, main_text, mixing, near_duplicates, token_store,
+                              toxicity, warc)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +71,8 @@ def line_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Documents that lose lines which others hold already, and which lines."""
     found = fuzzy_lines.repeated_lines(table(spark, root, "documents"))
     return found.select("doc_id", F.size("removed").alias("n_removed"), "removed", "text_key")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text."""
+    return main_text.extract_main_text(table(spark, root, "pages"))
