@@ -120,6 +120,8 @@ def kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]], discount: float
     langs = sorted(counts)
     tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
     models = Models(langs, tables, np.full(len(langs), -np.log(1 << 16), np.float32), np.zeros(len(langs)), np.zeros(len(langs)))
+    if not langs:
+        return models
     levels = {lang: {ORDER: counts[lang]} for lang in langs}
     for lang in langs:
         for order in range(ORDER - 1, 0, -1):

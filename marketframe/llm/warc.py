@@ -28,7 +28,7 @@ from marketframe.session import scratch_path
 GAP = b"\r\n\r\n"
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + GAP
 SEGMENTS = ("record_id string, chunk int, last boolean, page_id long, record_type string, refers_to long,"
-            " payload_bytes long, declared string, running string, payload binary")
+            " payload_bytes long, declared string, running string, found string, found_bytes long, payload binary")
 
 
 def with_record_types(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -129,10 +129,14 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_segments(archives: DataFrame) -> DataFrame:
-    """One row per stored segment of ``archives`` (``content``, from Spark's ``binaryFile`` source)."""
+    """One row per stored segment of ``archives`` (``content``, from Spark's ``binaryFile`` source).
+
+    Payloads that lie in one record are digested here (``found``); only the
+    segments of longer ones carry their ``payload`` on.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [f.split()[0] for f in SEGMENTS.split(", ")]
-        kinds = [pa.string(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.binary()]
+        kinds = [pa.string(), pa.int32(), pa.bool_(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.binary()]
         number = lambda text: int(text) if text else None
         for batch in batches:
             for content in batch.column("content"):
@@ -140,11 +144,14 @@ def read_segments(archives: DataFrame) -> DataFrame:
                 for head, block in records(zlib.decompress(content.as_py(), wbits=31)):
                     chunk = int(head.get("WARC-Segment-Number", 1))
                     origin = head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"])
-                    rows.append((origin, chunk, "WARC-Segment-Number" not in head or "WARC-Segment-Total-Length" in head,
+                    piece = block[len(HTTP):] if chunk == 1 else block
+                    whole = "WARC-Segment-Number" not in head
+                    rows.append((origin, chunk, whole or "WARC-Segment-Total-Length" in head,
                                  number(head["Page-ID"]), head["WARC-Type"], number(head.get("Refers-To-Page-ID")),
                                  int(head["Payload-Length"]), head["WARC-Payload-Digest"].removeprefix("sha256:"),
-                                 head["Running-Digest"], block[len(HTTP):] if chunk == 1 else block))
-                    size += len(block)
+                                 head["Running-Digest"], hashlib.sha256(piece).hexdigest() if whole else None, len(piece),
+                                 None if whole else piece))
+                    size += 0 if whole else len(piece)
                     if size > 4_000_000:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
                         rows, size = [], 0
@@ -173,13 +180,14 @@ def read_records(archives: DataFrame) -> DataFrame:
                 row = batch.slice(i, 1).to_pylist()[0]
                 if row["record_id"] != current:
                     current, whole, total, intact, first = row["record_id"], hashlib.sha256(), 0, True, row
-                whole.update(row["payload"])
-                total += len(row["payload"])
+                whole.update(row["payload"] or b"")
+                total += row["found_bytes"]
+                found = row["found"] or whole.hexdigest()
                 revisit = row["record_type"] == "revisit"
-                intact = intact and (revisit or whole.hexdigest() == row["running"])
+                intact = intact and (revisit or found == row["running"])
                 if row["last"]:
-                    done.append((row["page_id"], row["payload_bytes"] if revisit else total, row["declared"] if revisit else whole.hexdigest(),
-                                 first["record_type"], row["refers_to"], intact and (revisit or whole.hexdigest() == row["declared"])))
+                    done.append((row["page_id"], row["payload_bytes"] if revisit else total, row["declared"] if revisit else found,
+                                 first["record_type"], row["refers_to"], intact and (revisit or found == row["declared"])))
             if done:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done), kinds)], names)
 
