@@ -11,11 +11,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from marketframe.session import scratch_path
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -50,13 +54,18 @@ def sequential_index(df: DataFrame, order: Sequence[str], name: str = "row_no",
     """Number rows ``start, start+1, ...`` in the global order ``order``.
 
     Rows are range-partitioned on the order, numbered inside each partition,
-    and shifted by the row counts of the preceding partitions.  The offset
-    table has one row per partition, so broadcasting it is always safe.
+    and shifted by the row counts of the preceding partitions.  The numbered
+    partitions are stored first: planned twice, their sampled bounds could
+    differ between the rows and the counts.  The offset table has one row per
+    partition, so broadcasting it is always safe.
     """
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     ranged = df.repartitionByRange(*order_cols).withColumn("__pid", F.spark_partition_id())
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order_cols)))
+    path = scratch_path(df.sparkSession, "numbered")
+    local.write.parquet(path)
+    local = df.sparkSession.read.schema(local.schema).parquet(path)
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",
@@ -66,6 +75,12 @@ def sequential_index(df: DataFrame, order: Sequence[str], name: str = "row_no",
             .drop("__pid", "__local", "__offset"))
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys`` in which NULL equals NULL."""
+    other = right.select(*[F.col(k).alias(f"__{k}") for k in keys]).distinct()
+    return left.join(other, reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]), how)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_name: str = "rank") -> DataFrame:
     """The best ``k`` rows by ``order`` with a rank from 1.
 

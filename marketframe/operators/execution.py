@@ -20,9 +20,9 @@ from marketframe.operators.orders import clean_action, distinct_fills, latest_or
 
 
 def trade_totals(trades: DataFrame) -> DataFrame:
-    """Distinct trades with a size, with running totals per instrument in (ts, seq) order:
-    volume, notional and the time-weighted price integral up to each trade."""
-    t = distinct_by(trades.where(F.col("size").isNotNull()).select("con_id", "ts", "seq", "price", "size"), "seq")
+    """Distinct trades with running totals per instrument in (ts, seq) order: volume, notional and
+    the time-weighted price integral up to each trade.  A trade without a size has volume 0."""
+    t = distinct_by(trades.select("con_id", "ts", "seq", "price", F.coalesce("size", F.lit(0).cast(trades.schema["size"].dataType)).alias("size")), "seq")
     t = with_next_time(t, ["con_id"])
     stood = (F.unix_micros(F.coalesce("next_ts", "ts")) - F.unix_micros("ts")).cast("double") / 1e6
     t = t.withColumn("__pv", F.col("price") * F.col("size")).withColumn("__tw", F.col("price").cast("double") * stood)
@@ -147,8 +147,8 @@ def peg_deviation(executions: DataFrame, order_log: DataFrame, quotes: DataFrame
 
     Offsets are the order's aux price (0 when absent); a limit price caps a
     buy and floors a sell.  PEG MKT: buy ask - offset, sell bid + offset.
-    REL: buy bid + offset, sell ask - offset.  PASSV REL: buy ask - offset,
-    sell bid + offset.  PEG MID, MIDPRICE, PEG BEST: midpoint -/+ offset.
+    REL: buy bid + offset, sell ask - offset.  PASSV REL: buy bid - offset,
+    sell ask + offset.  PEG MID, MIDPRICE, PEG BEST: midpoint -/+ offset.
     deviation_bps is positive when the fill is worse for the order than the peg.
     """
     orders = latest_order_rows(order_log).where(F.col("order_type").isin(*PEGGED_TYPES)).select(
@@ -162,7 +162,7 @@ def peg_deviation(executions: DataFrame, order_log: DataFrame, quotes: DataFrame
     mid, off, ot = (bid + ask) / 2, F.col("offset"), F.col("order_type")
     peg = (F.when(ot == "PEG MKT", F.when(buy, ask - off).otherwise(bid + off))
            .when(ot == "REL", F.when(buy, bid + off).otherwise(ask - off))
-           .when(ot == "PASSV REL", F.when(buy, ask - off).otherwise(bid + off))
+           .when(ot == "PASSV REL", F.when(buy, bid - off).otherwise(ask + off))
            .otherwise(F.when(buy, mid - off).otherwise(mid + off)))
     capped = (F.when(F.col("lim").isNull(), peg)
               .when(buy, F.least(peg, F.col("lim"))).otherwise(F.greatest(peg, F.col("lim"))))

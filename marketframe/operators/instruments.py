@@ -125,7 +125,7 @@ def search_symbols(instruments: DataFrame, patterns: Sequence[str], k: int) -> D
 #: Fields of a partial instrument description, in the order routes try them as join keys.
 SPEC_FIELDS = ("con_id", "sec_id", "issuer_id", "local_symbol", "symbol", "sec_type", "currency", "exchange",
                "expiry", "strike", "right")
-ROUTE_FIELDS = ("con_id", "sec_id", "issuer_id", "local_symbol", "symbol", "sec_type", "currency")
+ROUTE_FIELDS = ("con_id", "sec_id", "issuer_id", "local_symbol", "symbol", "sec_type", "currency", "expiry", "strike", "right", "exchange")
 
 
 def _norm(field: str, col: Column) -> Column:
@@ -136,10 +136,10 @@ def resolve_instruments(specs: DataFrame, instruments: DataFrame) -> DataFrame:
     """All distinct instruments matching each partial description.
 
     A spec joins the instruments on the first field it sets, in the order
-    con_id, sec_id, issuer_id, local_symbol, symbol, sec_type, currency (one
-    equi-join per route); its other set fields are checked after the join.
+    of ``ROUTE_FIELDS`` (one equi-join per route); its other set fields are checked after the join.
     Unset fields match anything and exchange SMART matches any exchange.
-    An unmatched spec keeps one row with a NULL con_id and n_matches 0.
+    A spec that sets nothing, or only exchange SMART, names no
+    instrument.  An unmatched spec keeps one row with a NULL con_id and n_matches 0.
     """
     inst = instruments.select(*SPEC_FIELDS)
     matches = None

@@ -68,11 +68,11 @@ def expand_brackets(order_log: DataFrame, profit: float, stop: float) -> DataFra
     """Three orders per entry intent: the limit parent, an opposite take-profit limit and an opposite stop.
 
     Intents are LMT rows without a parent (latest row per order_id) whose
-    action is BUY or SELL.  Offsets are fractions of the limit price; only
+    action is BUY, SELL or SSHORT (a sell).  Offsets are fractions of the limit price; only
     the stop transmits, so the bracket goes out as one.
     """
     intents = latest_order_rows(order_log.where((F.col("order_type") == "LMT") & (F.col("parent_id") == 0)), "order_id")
-    intents = intents.withColumn("__act", clean_action(F.col("action"))).where(F.col("__act").isin("BUY", "SELL"))
+    intents = intents.withColumn("__act", clean_action(F.col("action"))).where(F.col("__act").isin(*ACTIONS))
     buy = F.col("__act") == "BUY"
     opposite = F.when(buy, F.lit("SELL")).otherwise(F.lit("BUY"))
     lim = F.col("limit_price")

@@ -62,7 +62,7 @@ WITH i AS (
   SELECT *, upper(regexp_replace(action, '^\\s+|\\s+$', '', 'g')) AS act FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, quantity DESC NULLS LAST, limit_price DESC NULLS LAST) AS rn
     FROM order_log WHERE order_type = 'LMT' AND parent_id = 0) WHERE rn = 1),
-b AS (SELECT * FROM i WHERE act IN ('BUY', 'SELL'))
+b AS (SELECT * FROM i WHERE act IN ('BUY', 'SELL', 'SSHORT'))
 SELECT order_id, 0::BIGINT AS parent_id, act AS action, 'LMT' AS order_type, limit_price::DECIMAL(28,8) AS price, quantity, false AS transmit FROM b
 UNION ALL
 SELECT order_id + 1, order_id, CASE WHEN act = 'BUY' THEN 'SELL' ELSE 'BUY' END, 'LMT',

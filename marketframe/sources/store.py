@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketframe.operators.common import latest_by
+from marketframe.operators.common import latest_by, null_safe_join
 from marketframe.session import ensure_checkpoint_dir
 
 
@@ -47,8 +47,7 @@ def upsert_partitions(
     columns = new.columns
     if path_exists(spark, path):
         stored = read_partitioned(spark, path, new.schema)
-        touched = new.select(*partition_cols).distinct()
-        current = stored.join(touched, partition_cols, "left_semi")
+        current = null_safe_join(stored, new, partition_cols, "left_semi")
         both = current.withColumn("__src", F.lit(0)).unionByName(new.withColumn("__src", F.lit(1)))
         merged = latest_by(both, keys, ["__src"]).select(*columns)
         merged = merged.checkpoint(eager=True)
@@ -63,7 +62,7 @@ def append_new(spark: SparkSession, new: DataFrame, path: str, keys: Sequence[st
     ensure_checkpoint_dir(spark)
     if path_exists(spark, path):
         stored = spark.read.schema(new.schema).parquet(path)
-        fresh = new.join(stored.select(*keys).distinct(), list(keys), "left_anti").checkpoint(eager=True)
+        fresh = null_safe_join(new, stored, list(keys), "left_anti").checkpoint(eager=True)
     else:
         fresh = new.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
