@@ -11,12 +11,12 @@ T0 = dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc)
 
 
 def _direct(trades, con, start, end):
-    sel = sorted({t[2]: t for t in trades if t[0] == con and t[4] is not None}.values(), key=lambda t: (t[1], t[2]))
+    sel = sorted({t[2]: t for t in trades if t[0] == con}.values(), key=lambda t: (t[1], t[2]))
     inside = [t for t in sel if start <= t[1] <= end]
     if not inside:
         return Decimal(0), None, None
-    vol = sum(t[4] for t in inside)
-    pv = sum(t[3] * t[4] for t in inside)
+    vol = sum(t[4] or 0 for t in inside)
+    pv = sum(t[3] * (t[4] or 0) for t in inside)
     tw = 0.0
     for t in inside:
         later = [u for u in sel if (u[1], u[2]) > (t[1], t[2])]
@@ -28,7 +28,7 @@ def _direct(trades, con, start, end):
             stop = end
         tw += float(t[3]) * (stop - t[1]).total_seconds()
     span = (end - inside[0][1]).total_seconds()
-    return vol, float(pv) / float(vol), (tw / span if span > 0 else None)
+    return vol, (float(pv) / float(vol) if vol else None), (tw / span if span > 0 else None)
 
 
 def test_window_sums_match_direct(spark):
