@@ -92,16 +92,20 @@ def train_nnpu(toxic: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarra
     return Classifier(weights, float(b))
 
 
-def _sampled_features(docs: DataFrame, rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of ``rows`` documents at most, chosen by hash of their id."""
+def _sampled_features(docs: DataFrame, ids: DataFrame, rows: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of ``rows`` documents at most, chosen from ``ids`` by hash.
+
+    Only ids are sorted; the chosen ones, ``rows`` at most, are broadcast to the texts.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", 1_000_000):
                 found, offsets = features(piece.column("text"))
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found))], ["found"])
 
-    chosen = docs.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(rows).select("text")
-    lists = chosen.mapInArrow(read, "found array<int>").toArrow().column("found").combine_chunks()
+    chosen = ids.distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(rows)
+    texts = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
+    lists = texts.mapInArrow(read, "found array<int>").limit(rows).toArrow().column("found").combine_chunks()
     lengths = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, int)
     return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)])
 
@@ -115,9 +119,10 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 3000, max_unlabel
     """
     known = labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n, toxic = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    confirmed = docs.join(known.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    ids = docs.select("doc_id")
+    confirmed = ids.join(known.filter("toxic = 1"), "doc_id", "left_semi")
     prior = min(max(toxic / max(n, 1), 0.001), 0.999)
-    return train_nnpu(_sampled_features(confirmed, max_toxic, 1), _sampled_features(docs, max_unlabelled, 2), prior)
+    return train_nnpu(_sampled_features(docs, confirmed, max_toxic, 1), _sampled_features(docs, ids, max_unlabelled, 2), prior)
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier, threshold: float = 0.3) -> DataFrame:
