@@ -36,11 +36,14 @@ def upsert_partitions(
     path: str,
     keys: Sequence[str],
     partition_cols: Sequence[str],
+    order: Sequence[str] = (),
 ) -> None:
-    """Merge ``new`` into the table at ``path``: new rows replace stored rows with the same key.
+    """Merge ``new`` into the table at ``path``: of the rows with the same key one stays.
 
-    Partition columns must be functions of the key, so one key lives in one
-    partition.  Untouched partitions are left as they are.
+    That is the one with the greatest ``order``, whenever it was merged; on a
+    tie, or without ``order``, new rows replace stored ones.  Partition columns
+    must be functions of the key, so one key lives in one partition.
+    Untouched partitions are left as they are.
     """
     ensure_checkpoint_dir(spark)
     keys, partition_cols = list(keys), list(partition_cols)
@@ -49,7 +52,7 @@ def upsert_partitions(
         stored = read_partitioned(spark, path, new.schema)
         current = null_safe_join(stored, new, partition_cols, "left_semi")
         both = current.withColumn("__src", F.lit(0)).unionByName(new.withColumn("__src", F.lit(1)))
-        merged = latest_by(both, keys, ["__src"]).select(*columns)
+        merged = latest_by(both, keys, [*order, "__src"]).select(*columns)
         merged = merged.checkpoint(eager=True)
     else:
         merged = new

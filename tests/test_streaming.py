@@ -6,6 +6,8 @@ import tempfile
 from decimal import Decimal
 
 from marketframe.operators import bars
+from marketframe.operators.scanners import daily_volume
+from marketframe.sources.store import upsert_partitions
 from marketframe.sources.tables import SCHEMAS, stream_table
 from marketframe.streaming import jobs
 
@@ -48,3 +50,39 @@ def test_ticks_deliver_each_trade_once(spark):
     jobs.run_stream_ticks(stream_table(spark, f"{work}/in", "trades"), f"{work}/out", f"{work}/cp", backfill)
     seqs = sorted(r.seq for r in jobs.read_ticks(spark, f"{work}/out").collect())
     assert seqs == list(range(35))
+
+
+def test_late_trades_and_fills_reach_their_bar_ranking_and_position(spark):
+    work = tempfile.mkdtemp(prefix="run-")
+    day = 86_400
+    fields = SCHEMAS["executions"].names
+    fill = lambda i, offset, side, price: tuple({"exec_id": f"e{i}", "account": "A", "con_id": 1, "seq": i, "side": side, "quantity": Decimal(10),
+                                                 "price": Decimal(price), "ts": T0 + dt.timedelta(seconds=offset)}.get(f) for f in fields)
+    trades = [_trades(0, 20, day), _trades(20, 20, 0), _trades(40, 9, day) + _trades(20, 3, 0)]  # the last rows are made-up replays
+    fills = [[fill(2, day, "SLD", 120)], [fill(1, 0, "BOT", 100)], [fill(3, 2 * day, "BOT", 90), fill(1, 0, "BOT", 100)]]
+    for some_trades, some_fills in zip(trades, fills):  # a trigger each; the second brings rows a day late
+        spark.createDataFrame(some_trades, SCHEMAS["trades"]).write.mode("append").parquet(f"{work}/trades")
+        spark.createDataFrame(some_fills, SCHEMAS["executions"]).write.mode("append").parquet(f"{work}/fills")
+        stream = stream_table(spark, f"{work}/trades", "trades")
+        jobs.run_bar_updates(stream, f"{work}/bars", f"{work}/cp1")
+        jobs.run_stream_ticks(stream, f"{work}/ticks", f"{work}/cp2")
+        jobs.run_stream_scanner(stream, f"{work}/volume", f"{work}/ranking", f"{work}/cp3")
+        jobs.run_stream_accounts(stream_table(spark, f"{work}/fills", "executions"), f"{work}/positions", f"{work}/cp4")
+    everything = spark.read.parquet(f"{work}/trades")
+    rows = lambda df, *columns: sorted(tuple(r) for r in df.select(*columns).collect())
+    columns = ["con_id", "bar_start", "open", "high", "low", "close", "volume", "trade_count"]
+    assert rows(spark.read.parquet(f"{work}/bars"), *columns) == rows(bars.make_bars(everything, "1 minute"), *columns)
+    assert rows(jobs.read_ticks(spark, f"{work}/ticks"), "seq") == [(i,) for i in range(49)]
+    assert rows(spark.read.parquet(f"{work}/volume"), "con_id", "day", "volume") == rows(daily_volume(everything), "con_id", "day", "volume")
+    # Bought 10 at 100, sold them at 120, bought 10 at 90.
+    assert rows(spark.read.parquet(f"{work}/positions"), "quantity", "avg_cost", "realized") == [(Decimal(10), 90.0, 200.0)]
+
+
+def test_bars_received_later_win_in_any_order_of_merging(spark):
+    schema = "key long, part string, price long, received_at long, seq long"
+    first, second = [(1, "p", 100, 5, 1)], [(1, "p", 101, 9, 2)]
+    for order in ((first, second), (second, first)):
+        path = tempfile.mkdtemp(prefix="run-") + "/bars"
+        for rows in order:
+            upsert_partitions(spark, spark.createDataFrame(rows, schema), path, ["key"], ["part"], ["received_at", "seq"])
+        assert [r.price for r in spark.read.parquet(path).collect()] == [101]
