@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marketframe.llm.arrowtext import slices
+from marketframe.llm.groups import stored
 
 ORDER = 4
 BLANK = 32
@@ -159,14 +160,27 @@ def kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]], discount: float
     return models
 
 
+def most_frequent(counted: DataFrame, limit: int, buckets: int = 256) -> DataFrame:
+    """The ``limit`` most frequent grams of each language at most, without sorting a language in one task.
+
+    Grams are counted by frequency and hash bucket; from these few rows comes
+    the last frequency and bucket that still fits for each language.
+    """
+    place = F.struct((-F.col("n")).alias("rarity"), F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"))
+    placed = counted.withColumn("place", place)
+    upto = F.sum("size").over(Window.partitionBy("lang").orderBy("place"))
+    last = (placed.groupBy("lang", "place").agg(F.count(F.lit(1)).alias("size")).withColumn("upto", upto)
+            .filter(F.col("upto") <= limit).groupBy("lang").agg(F.max("place").alias("last")))
+    return placed.join(last, "lang").filter("place <= last").select("lang", "gram", "n")
+
+
 def train(docs: DataFrame, max_grams: int = 400_000) -> Models:
     """Models of all languages in ``docs`` (``text``, ``lang``).
 
     All rows are counted.  The driver receives each language's ``max_grams``
     most frequent four-grams at most, which bounds the models' size.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    kept = count_grams(docs).withColumn("rank", rank).filter(F.col("rank") <= max_grams).drop("rank").toArrow()
+    kept = most_frequent(stored(count_grams(docs), "gram-counts"), max_grams).toArrow()
     counts = {}
     for lang in sorted(pc.unique(kept.column("lang")).to_pylist()):
         own = kept.filter(pc.equal(kept.column("lang"), lang)).sort_by("gram")
