@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marketframe.functions.exprs import side_sign
+from marketframe.functions.exprs import right_code, side_sign
 from marketframe.operators.asof import asof_join, running_totals, with_next_time
 from marketframe.operators.common import distinct_by
 from marketframe.operators.orders import clean_action, distinct_fills, latest_order_rows
@@ -172,3 +172,37 @@ def peg_deviation(executions: DataFrame, order_log: DataFrame, quotes: DataFrame
     return j.select("exec_id", "perm_id", "con_id", "ts", "order_type", "side", "price", "peg_price",
                     (px - F.col("peg_price")).alias("deviation"),
                     F.when(F.col("peg_price") != 0, sign * (px - F.col("peg_price")) / F.col("peg_price") * 10000).alias("deviation_bps"))
+
+
+def reference_peg_deviation(executions: DataFrame, order_terms: DataFrame, order_log: DataFrame, instruments: DataFrame,
+                            quotes: DataFrame) -> DataFrame:
+    """Each fill of an order pegged to another instrument's price, against the price that the peg implied.
+
+    The change of the reference is its midpoint at the fill less the stated
+    reference price, or less the midpoint when the order was first recorded.
+    PEG STK moves the starting price by delta times that change (against it for
+    puts) and rounds to cents in the order's favour; PEG BENCH moves it by a
+    fixed amount for every whole step of the change.  What lacks an input is NULL.
+    """
+    terms = distinct_by(order_terms.where(F.col("peg_kind").isNotNull()), "order_id")
+    mids = distinct_by(quotes.where(F.col("bid").isNotNull() & F.col("ask").isNotNull() & F.col("con_id").isNotNull()), "seq").select(
+        F.col("con_id").alias("reference_id"), "ts", "seq", ((F.col("bid") + F.col("ask")) / 2).cast("decimal(19,9)").alias("mid"))
+    placed = terms.join(order_log.groupBy("order_id").agg(F.min("ts").alias("placed_at")), "order_id", "left")
+    terms = asof_join(placed, mids, ["reference_id"], left_ts="placed_at", right_cols=["mid"], prefix="placed_")
+    puts = instruments.where(right_code(F.col("right")) == "P").select("con_id", F.lit(True).alias("is_put")).distinct()
+    fills = (distinct_fills(executions).select("exec_id", "order_id", "con_id", "ts", "side", "price").join(terms, "order_id")
+             .join(puts, "con_id", "left"))
+    j = asof_join(fills, mids, ["reference_id"], right_cols=["mid"], prefix="reference_")
+    mid = F.col("reference_mid")
+    j = j.withColumn("change", (mid - F.coalesce("reference_price", "placed_mid")).cast("decimal(18,9)"))
+    by_delta = F.col("starting_price") + F.when(F.col("is_put"), -F.col("delta")).otherwise(F.col("delta")) * F.col("change")
+    sign = side_sign(F.col("side"))
+    by_delta = F.when(sign == 1, F.floor(by_delta, F.lit(2))).when(sign == -1, F.ceil(by_delta, F.lit(2)))
+    steps = F.expr("change div nullif(reference_change, 0)")
+    moved = F.col("change_amount") * F.when(F.col("decrease"), -steps).otherwise(steps)
+    implied = (F.when(F.col("peg_kind") == "PEG STK", by_delta.cast("decimal(28,8)"))
+               .when(F.col("peg_kind") == "PEG BENCH", (F.col("starting_price") + moved).cast("decimal(28,8)")))
+    inside = F.coalesce(mid >= F.col("range_low"), F.lit(True)) & F.coalesce(mid <= F.col("range_high"), F.lit(True))
+    return j.withColumn("implied", implied).select(
+        "exec_id", "order_id", F.col("peg_kind").alias("kind"), "reference_mid", "implied",
+        (F.col("price") - F.col("implied")).cast("decimal(28,8)").alias("deviation"), F.when(mid.isNotNull(), inside).alias("in_range"))

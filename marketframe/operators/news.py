@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marketframe.functions.exprs import strip
+from marketframe.operators.asof import asof_join, running_totals
+from marketframe.operators.common import distinct_by
 
 
 def news_archive(news: DataFrame) -> DataFrame:
@@ -53,3 +55,28 @@ def historical_news(news: DataFrame, con_ids: Sequence[int] | None = None, provi
     body = F.col("article_text") if with_body else F.lit(None).cast("string")
     return counted.select(
         "con_id", "article_id", "ts", "provider", "headline", (F.col("__n") > k).alias("has_more"), body.alias("body"))
+
+
+def news_reactions(news: DataFrame, trades: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """Price move and traded volume of each tagged instrument within ``horizon_seconds`` after an article.
+
+    Trades carry running totals, so both ends of an article's window are
+    lookups of one trade each, however many trades lie between them.
+    """
+    tagged = news.where(F.col("con_id").isNotNull()).groupBy("article_id", "con_id").agg(F.min("ts").alias("ts"))
+    end = F.col("ts") + F.expr(f"INTERVAL {int(horizon_seconds)} SECOND")
+    points = tagged.select("article_id", "con_id", "ts", F.explode(F.array(
+        F.struct(F.lit(False).alias("is_end"), F.col("ts").alias("at")), F.struct(F.lit(True).alias("is_end"), end.alias("at")))).alias("p"))
+    points = points.select("article_id", "con_id", "ts", "p.is_end", "p.at")
+    t = distinct_by(trades.where(F.col("con_id").isNotNull()).select("con_id", "ts", "seq", "price", "size"), "seq")
+    t = running_totals(t.withColumn("size", F.coalesce("size", F.lit(0))).withColumn("one", F.lit(1)), ["con_id"], ["ts", "seq"],
+                       {"sum_size": "size", "sum_trades": "one"})
+    found = asof_join(points, t, ["con_id"], left_ts="at", right_cols=["price", "sum_size", "sum_trades"], prefix="t_")
+    side = lambda is_end, name: F.max(F.when(F.col("is_end") == is_end, F.col(name)))
+    both = found.groupBy("article_id", "con_id", "ts").agg(
+        side(False, "t_price").alias("before"), side(True, "t_price").alias("last"), side(True, "t_ts").alias("last_ts"),
+        *[(F.coalesce(side(True, c), F.lit(0)) - F.coalesce(side(False, c), F.lit(0))).alias(c) for c in ("t_sum_size", "t_sum_trades")])
+    both = both.withColumn("after", F.when(F.col("last_ts") > F.col("ts"), F.col("last")))
+    move = F.when(F.col("before") != 0, F.col("after").cast("double") / F.col("before").cast("double") - 1)
+    return both.select("article_id", "con_id", "ts", "before", "after", move.alias("move"),
+                       F.col("t_sum_size").cast("decimal(29,8)").alias("volume"), F.col("t_sum_trades").cast("long").alias("n_trades"))

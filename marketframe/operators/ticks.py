@@ -150,21 +150,47 @@ def regular_hours_ticks(trades: DataFrame, instruments: DataFrame, open_s: int =
     return j.where(inside).select("seq", "con_id", "ts", F.to_date(local).alias("trading_date"))
 
 
-def historical_ticks(trades: DataFrame, n: int, start=None, end=None) -> DataFrame:
-    """Per instrument the first n trades from ``start`` or the last n before ``end``."""
+def _first_or_last(ticks: DataFrame, n: int, start, end) -> DataFrame:
+    """Per instrument the first n distinct ticks from ``start`` or the last n before ``end``, numbered in time order."""
     if (start is None) == (end is None):
         raise ValueError("give exactly one of start and end")
-    t = trades.select("con_id", "ts", "seq", "price", "size")
+    forward = Window.partitionBy("con_id").orderBy("ts", "seq")
     if start is not None:
-        t = distinct_by(t.where(F.col("ts") >= F.lit(start).cast("timestamp")), "seq")
-        w = Window.partitionBy("con_id").orderBy("ts", "seq")
-        return (t.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= n)
-                .select("con_id", F.col("rank_no").cast("int"), "ts", "seq", "price", "size"))
-    t = distinct_by(t.where(F.col("ts") < F.lit(end).cast("timestamp")), "seq")
-    w = Window.partitionBy("con_id").orderBy(F.desc("ts"), F.desc("seq"))
-    last = t.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= n)
-    w2 = Window.partitionBy("con_id").orderBy("ts", "seq")
-    return last.select("con_id", F.row_number().over(w2).cast("int").alias("rank_no"), "ts", "seq", "price", "size")
+        t = distinct_by(ticks.where(F.col("ts") >= F.lit(start).cast("timestamp")), "seq")
+        return t.withColumn("rank_no", F.row_number().over(forward)).where(F.col("rank_no") <= n)
+    t = distinct_by(ticks.where(F.col("ts") < F.lit(end).cast("timestamp")), "seq")
+    backward = Window.partitionBy("con_id").orderBy(F.desc("ts"), F.desc("seq"))
+    last = t.withColumn("__r", F.row_number().over(backward)).where(F.col("__r") <= n)
+    return last.withColumn("rank_no", F.row_number().over(forward))
+
+
+def historical_ticks(trades: DataFrame, n: int, start=None, end=None) -> DataFrame:
+    """Per instrument the first n trades from ``start`` or the last n before ``end``."""
+    t = _first_or_last(trades.select("con_id", "ts", "seq", "price", "size"), n, start, end)
+    return t.select("con_id", "rank_no", "ts", "seq", "price", "size")
+
+
+def midpoint():
+    """Half the sum of bid and ask, exact; NULL for one-sided quotes."""
+    return ((F.col("bid") + F.col("ask")) / 2).cast("decimal(19,9)").alias("midpoint")
+
+
+def historical_quotes(quotes: DataFrame, kind: str, n: int, start=None, end=None) -> DataFrame:
+    """Per instrument the first n quotes from ``start`` or the last n before ``end``.
+
+    ``kind`` BID_ASK gives both sides as recorded, one-sided quotes included;
+    MIDPOINT gives midpoints only, of the quotes that have both sides.
+    """
+    sides = ["bid", "ask", "bid_size", "ask_size"]
+    q = quotes.select("con_id", "ts", "seq", *sides)
+    if kind == "BID_ASK":
+        values = [*sides, F.lit(None).cast("decimal(19,9)").alias("midpoint")]
+    elif kind == "MIDPOINT":
+        q = q.where(F.col("bid").isNotNull() & F.col("ask").isNotNull())
+        values = [*[F.lit(None).cast(q.schema[c].dataType).alias(c) for c in sides], midpoint()]
+    else:
+        raise ValueError(f"kind must be BID_ASK or MIDPOINT, not {kind}")
+    return _first_or_last(q, n, start, end).select("con_id", "rank_no", "ts", "seq", *values)
 
 
 #: Snapshot fields and the tick column each is read from.
@@ -172,13 +198,12 @@ QUOTE_FIELDS = (("bid", "quotes", "bid"), ("ask", "quotes", "ask"), ("bid_size",
                 ("ask_size", "quotes", "ask_size"), ("last", "trades", "price"), ("last_size", "trades", "size"))
 
 
-def quote_snapshot(quotes: DataFrame, trades: DataFrame, as_of, delay_seconds: int = 0) -> DataFrame:
-    """Latest non-NULL value per (instrument, field) at ``as_of - delay``."""
-    cutoff = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECOND")
+def _latest_fields(quotes: DataFrame, trades: DataFrame) -> DataFrame:
+    """The latest non-NULL value per (instrument, field) of the given ticks."""
     parts = []
     for source, df in (("quotes", quotes), ("trades", trades)):
         fields = [(f, c) for f, s, c in QUOTE_FIELDS if s == source]
-        rows = df.where(F.col("ts") <= cutoff).select(
+        rows = df.select(
             "con_id", "ts", "seq",
             F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(c).cast("decimal(19,8)").alias("value")) for f, c in fields])).alias("fv"))
         parts.append(rows.select("con_id", "ts", "seq", F.col("fv.field").alias("field"), F.col("fv.value").alias("value")))
@@ -187,6 +212,52 @@ def quote_snapshot(quotes: DataFrame, trades: DataFrame, as_of, delay_seconds: i
     return best.select("con_id", "field", F.col("v.value").alias("value"), F.col("v.ts").alias("ts"))
 
 
+def _delayed(as_of, delay_seconds: int):
+    return F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {int(delay_seconds)} SECOND")
+
+
+def quote_snapshot(quotes: DataFrame, trades: DataFrame, as_of, delay_seconds: int = 0) -> DataFrame:
+    """Latest non-NULL value per (instrument, field) at ``as_of - delay``."""
+    known = F.col("ts") <= _delayed(as_of, delay_seconds)
+    return _latest_fields(quotes.where(known), trades.where(known))
+
+
+def last_closes(exchange_hours: DataFrame, at) -> DataFrame:
+    """Exchanges that are closed at the time ``at``: ``exchange`` and ``closed_at``, the end of their latest session.
+
+    A weekday's sessions are laid out for one week more than the exchange has
+    holidays, so one that took place is always among them.
+    """
+    day = F.to_date(F.from_utc_timestamp(at, F.col("time_zone")))
+    ahead = F.next_day(day, "MON")  # the Monday after the local day
+    latest = F.date_add(ahead, F.col("weekday") - 1)
+    weeks = F.coalesce(F.size("holidays"), F.lit(0)) + 3
+    days = exchange_hours.withColumn("back", F.explode(F.sequence(F.lit(0), weeks))).withColumn("day", F.date_add(latest, -7 * F.col("back")))
+    held = days.where(~F.coalesce(F.array_contains("holidays", F.col("day")), F.lit(False)))
+    local = lambda date, clock: F.to_utc_timestamp(F.to_timestamp(F.concat_ws(" ", date.cast("string"), clock), "yyyy-MM-dd HH:mm"), F.col("time_zone"))
+    sessions = held.select("exchange", local(F.col("day"), F.col("opens")).alias("start"),
+                           local(F.date_add("day", F.when(F.col("closes") <= F.col("opens"), 1).otherwise(0)), F.col("closes")).alias("end"))
+    return (sessions.groupBy("exchange").agg(F.max(F.when(F.col("end") <= at, F.col("end"))).alias("closed_at"),
+                                             F.max((F.col("start") <= at) & (F.col("end") > at)).alias("open"))
+            .where(~F.col("open") & F.col("closed_at").isNotNull()).select("exchange", "closed_at"))
+
+
+def frozen_snapshot(quotes: DataFrame, trades: DataFrame, instruments: DataFrame, exchange_hours: DataFrame, as_of,
+                    delay_seconds: int = 0) -> DataFrame:
+    """``quote_snapshot`` in which instruments of closed exchanges show their values at the last close.
+
+    An instrument's exchange is its least primary exchange; without one, or
+    without hours for it, the snapshot is live.
+    """
+    at = _delayed(as_of, delay_seconds)
+    homes = instruments.groupBy("con_id").agg(F.min("primary_exchange").alias("exchange"))
+    closed = homes.join(last_closes(exchange_hours, at), "exchange").select("con_id", "closed_at")
+    known = lambda ticks: (ticks.where(F.col("ts") <= at).join(closed, "con_id", "left")
+                           .where(F.col("closed_at").isNull() | (F.col("ts") <= F.col("closed_at"))))
+    fields = _latest_fields(known(quotes), known(trades))
+    return fields.join(closed, "con_id", "left").select("con_id", "field", "value", "ts", F.col("closed_at").isNotNull().alias("frozen"))
+
+
 def latest_quotes(quotes: DataFrame, as_of, two_sided: bool = False) -> DataFrame:
     """Each instrument's latest quote by (ts, seq) at or before ``as_of``."""
     q = quotes.where(F.col("ts") <= F.lit(as_of).cast("timestamp"))

@@ -64,3 +64,21 @@ def order_book_job(spark: SparkSession, root: str) -> DataFrame:
     depth = Tables(spark, root).depth
     as_of = max_ts(depth) + dt.timedelta(microseconds=1)
     return book.order_book(depth, BOOK_LEVELS, as_of)["levels"]
+
+
+def news_reactions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Price move and volume of every tagged instrument in the hour after each article."""
+    t = Tables(spark, root)
+    return ops.news_reactions(t.news, t.trades)
+
+
+NEWS_REACTIONS_SQL = """
+WITH n AS (SELECT article_id, con_id, min(ts) AS ts FROM news WHERE con_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT DISTINCT ON (seq) con_id, ts AS traded, seq, price, size FROM trades),
+b AS (SELECT article_id, con_id, arg_max(price, (traded, seq)) AS before FROM n JOIN t USING (con_id) WHERE traded <= ts GROUP BY ALL),
+a AS (SELECT article_id, con_id, arg_max(price, (traded, seq)) AS after, sum(size) AS volume, count(*) AS n_trades
+      FROM n JOIN t USING (con_id) WHERE traded > ts AND traded <= ts + INTERVAL 1 HOUR GROUP BY ALL)
+SELECT article_id, con_id, ts, before, after, CASE WHEN before <> 0 THEN after::DOUBLE / before::DOUBLE - 1 END AS move,
+       coalesce(volume, 0)::DECIMAL(29,8) AS volume, coalesce(n_trades, 0)::BIGINT AS n_trades
+FROM n LEFT JOIN b USING (article_id, con_id) LEFT JOIN a USING (article_id, con_id)
+"""

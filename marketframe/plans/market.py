@@ -296,3 +296,42 @@ SELECT g.con_id, coalesce(len(g.legs), 0)::INTEGER AS n_legs,
        CASE WHEN a.na = 0 AND a.n > 0 THEN a.a END::DECIMAL(28,8) AS ask
 FROM bags g LEFT JOIN agg a USING (con_id)
 """
+
+
+def historical_quotes_job(spark: SparkSession, root: str) -> DataFrame:
+    """The last five midpoints per instrument before the latest quote time."""
+    t = Tables(spark, root)
+    return tick_ops.historical_quotes(t.quotes, "MIDPOINT", TICKS_N, end=max_ts(t.quotes))
+
+
+HISTORICAL_QUOTES_SQL = f"""
+WITH q AS (SELECT DISTINCT ON (seq) con_id, ts, seq, ((bid + ask)::DECIMAL(20,9) * 0.5)::DECIMAL(19,9) AS midpoint FROM quotes
+           WHERE ts < (SELECT max(ts) FROM quotes) AND bid IS NOT NULL AND ask IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY con_id ORDER BY ts DESC, seq DESC) AS rn FROM q)
+SELECT con_id, (row_number() OVER (PARTITION BY con_id ORDER BY ts, seq))::INTEGER AS rank_no, ts, seq, NULL AS bid, NULL AS ask,
+       NULL AS bid_size, NULL AS ask_size, midpoint
+FROM r WHERE rn <= {TICKS_N}
+"""
+
+
+def frozen_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every quote and trade field as its exchange last closed, seen from the latest quote time."""
+    t = Tables(spark, root)
+    return tick_ops.frozen_snapshot(t.quotes, t.trades, t.instruments, t.exchange_hours, max_ts(t.quotes))
+
+
+FROZEN_SNAPSHOT_SQL = """
+WITH now AS (SELECT max(ts) AS t FROM quotes),
+days AS (SELECT unnest(generate_series((SELECT t::DATE FROM now) - INTERVAL 200 DAY, (SELECT t::DATE FROM now) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day),
+held AS (SELECT exchange, (day + opens::TIME) AT TIME ZONE time_zone AS a,
+                (day + closes::TIME + CASE WHEN closes <= opens THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END) AT TIME ZONE time_zone AS b
+         FROM exchange_hours, days WHERE isodow(day) = weekday AND NOT coalesce(list_contains(holidays, day), false)),
+shut AS (SELECT exchange, max(b) FILTER (WHERE b <= t) AS cut FROM held, now GROUP BY exchange HAVING NOT bool_or(a <= t AND b > t)),
+home AS (SELECT con_id, min(primary_exchange) AS exchange FROM instruments GROUP BY con_id),
+cuts AS (SELECT con_id, cut FROM home JOIN shut USING (exchange) WHERE cut IS NOT NULL),
+f AS (SELECT con_id, ts, seq, unnest(['bid', 'ask', 'bid_size', 'ask_size']) AS field,
+             unnest([bid::DECIMAL(19,8), ask::DECIMAL(19,8), bid_size, ask_size]) AS value FROM quotes
+      UNION ALL SELECT con_id, ts, seq, unnest(['last', 'last_size']), unnest([price::DECIMAL(19,8), size]) FROM trades)
+SELECT con_id, field, arg_max(value, (ts, seq)) AS value, max(ts) AS ts, any_value(cut) IS NOT NULL AS frozen
+FROM f LEFT JOIN cuts USING (con_id), now WHERE value IS NOT NULL AND ts <= coalesce(cut, t) GROUP BY con_id, field
+"""

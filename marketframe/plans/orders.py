@@ -184,3 +184,9 @@ def peg_deviation_job(spark: SparkSession, root: str) -> DataFrame:
     """Distance of every pegged or relative order's fills from their peg."""
     t = Tables(spark, root)
     return ex.peg_deviation(t.executions, t.order_log, t.quotes)
+
+
+def reference_peg_deviation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of every fill of an order pegged to another instrument from its implied price."""
+    t = Tables(spark, root)
+    return ex.reference_peg_deviation(t.executions, t.order_terms, t.order_log, t.instruments, t.quotes)

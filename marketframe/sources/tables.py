@@ -75,6 +75,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "news": _schema(
         ("con_id", L), ("ts", TS), ("provider", S), ("article_id", S), ("headline", S), ("extra", S),
         ("article_type", I), ("article_text", S)),
+    "order_terms": _schema(
+        ("order_id", L), ("peg_kind", S), ("starting_price", PX), ("delta", PX), ("reference_id", L),
+        ("reference_price", PX), ("change_amount", PX), ("reference_change", PX), ("decrease", B),
+        ("range_low", PX), ("range_high", PX)),
+    "exchange_hours": _schema(
+        ("exchange", S), ("weekday", I), ("opens", S), ("closes", S), ("time_zone", S), ("holidays", T.ArrayType(T.DateType()))),
 }
 
 

@@ -4,12 +4,21 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from marketframe.operators.execution import trade_totals, window_sums
+from pyspark.sql.types import DecimalType
+
+from marketframe.operators.execution import reference_peg_deviation, trade_totals, window_sums
 from marketframe.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc)
 
 
+def frame(spark, table, rows):
+    """Rows of a stored table; columns that a row leaves out are NULL."""
+    schema = SCHEMAS[table]
+    number = lambda field, v: Decimal(str(v)) if isinstance(field.dataType, DecimalType) and v is not None else v
+    return spark.createDataFrame([tuple(number(f, row.get(f.name)) for f in schema) for row in rows], schema)
+
+
 def _direct(trades, con, start, end):
     sel = sorted({t[2]: t for t in trades if t[0] == con}.values(), key=lambda t: (t[1], t[2]))
     inside = [t for t in sel if start <= t[1] <= end]
@@ -120,3 +129,27 @@ def test_trailing_breaches_match_direct_walk(spark):
         assert seq_got == seq_want
         if level_want is not None:
             assert abs(level_got - level_want) < Decimal("1e-6")
+
+
+def test_reference_pegs_by_hand(spark):
+    """Option pegs move by delta and round in the order's favour; benchmark pegs move in whole steps."""
+    ts = lambda minute: T0 + dt.timedelta(minutes=minute)
+    terms = frame(spark, "order_terms", [
+        dict(order_id=1, peg_kind="PEG STK", starting_price=5, delta=".333", reference_id=9, reference_price=100, range_low=90, range_high=101),
+        dict(order_id=2, peg_kind="PEG BENCH", starting_price=50, reference_id=9, change_amount=".5", reference_change=-2, decrease=True),
+        dict(order_id=3, peg_kind="PEG BENCH", starting_price=50, reference_id=9, change_amount=1, reference_change=0),
+        dict(order_id=4)])
+    fills = frame(spark, "executions", [
+        dict(exec_id=name, order_id=order, perm_id=order, con_id=con, ts=ts(30), seq=i, side=side, quantity=1, price=5) for i, (name, order, con, side) in
+        enumerate([("call bought", 1, 7, "BOT"), ("put sold", 1, 8, "SLD"), ("steps", 2, 7, "BOT"), ("no step", 3, 7, "BOT"), ("no peg", 4, 7, "BOT")])])
+    log = frame(spark, "order_log", [dict(order_id=i, perm_id=i, ts=ts(5)) for i in (1, 2, 3, 4)])
+    instruments = frame(spark, "instruments", [dict(con_id=7, right="C"), dict(con_id=8, right="PUT")])
+    quotes = frame(spark, "quotes", [dict(con_id=9, ts=ts(1), seq=1, bid=97, ask=99), dict(con_id=9, ts=ts(20), seq=2, bid=102, ask=104),
+                                     dict(con_id=9, ts=ts(25), seq=3, bid=500)])
+    got = {r.exec_id: r for r in reference_peg_deviation(fills, terms, log, instruments, quotes).collect()}
+    assert set(got) == {"call bought", "put sold", "steps", "no step"}
+    assert float(got["call bought"].implied) == 5.99  # 5 + 0.333 * 3, down to the cent
+    assert float(got["put sold"].implied) == 4.01  # 5 - 0.333 * 3 = 4.001, up to the cent
+    assert float(got["steps"].implied) == 51  # 98 to 103 is -2 whole steps of -2
+    assert got["no step"].implied is None and got["no step"].in_range
+    assert not got["call bought"].in_range and float(got["call bought"].deviation) == -0.99
