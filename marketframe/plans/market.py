@@ -30,7 +30,7 @@ def store_tick_bars(spark: SparkSession, trades: DataFrame, bar_size: str, path:
         t = t.where(F.to_date("ts").isin(list(days)))
     bars = bar_ops.make_bars(t, bar_size)
     out = bars.withColumn("bar_size", F.lit(bar_size)).withColumn("day", F.to_date("bar_start"))
-    (out.repartition("bar_size", "day").sortWithinPartitions("con_id", "bar_start")
+    (out.hint("rebalance", "bar_size", "day").sortWithinPartitions("con_id", "bar_start")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bar_size", "day").parquet(path))
     return read_partitioned(spark, path, out.schema)
 

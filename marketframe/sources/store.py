@@ -56,7 +56,7 @@ def upsert_partitions(
         merged = merged.checkpoint(eager=True)
     else:
         merged = new
-    (merged.repartition(*partition_cols).write.mode("overwrite")
+    (merged.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
