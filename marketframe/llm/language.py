@@ -12,22 +12,28 @@ language, so a text's characters are looked up once for all languages.
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from marketframe.llm.arrowtext import slices
 from marketframe.llm.groups import stored
 
 ORDER = 4
 BLANK = 32
+#: The log probability of a letter that no text has.
+FLOOR = -float(np.log(1 << 16))
 
 
 @functools.cache
@@ -79,20 +85,38 @@ def count_grams(docs: DataFrame) -> DataFrame:
             .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
+@functools.cache
+def _mapped(hashes: str, values: str, weights: str, sizes: tuple[int, ...], n_langs: int) -> dict[int, tuple[np.ndarray, ...]]:
+    """The arrays of each order, mapped from this machine's copies of the files."""
+    whole = [np.asarray(np.memmap(SparkFiles.get(name), dtype, "r")).reshape(shape) for name, dtype, shape in
+             ((hashes, np.uint64, -1), (values, np.float32, (-1, n_langs)), (weights, np.float32, (-1, n_langs)))]
+    ends = np.cumsum(sizes)
+    return {order: tuple(part[end - size:end] for part in whole) for order, (end, size) in enumerate(zip(ends, sizes), 1)}
+
+
 @dataclass
 class Models:
-    """Log probabilities of all languages: ``tables[k]`` holds (hashes, log probabilities, log back-off weights)."""
+    """Log probabilities of all languages, in three files that Spark copies to every machine.
+
+    ``tables[k]`` holds (hashes, log probabilities, log back-off weights) of the
+    grams of order k.  The files are mapped, not loaded, so the models may be
+    larger than a worker's memory.
+    """
 
     langs: list[str]
-    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
-    floor: np.ndarray
+    files: tuple[str, ...]
+    sizes: tuple[int, ...]
     mean: np.ndarray
     deviation: np.ndarray
 
+    @property
+    def tables(self) -> dict[int, tuple[np.ndarray, ...]]:
+        return _mapped(*self.files, self.sizes, len(self.langs))
+
     def log_probability(self, gram: np.ndarray, order: int = ORDER) -> np.ndarray:
         """One row per gram, one column per language."""
         if order == 0:
-            return np.broadcast_to(self.floor, (len(gram), len(self.langs)))
+            return np.full((len(gram), len(self.langs)), FLOOR, np.float32)
         mask = np.uint64((1 << 16 * order) - 1)
         known, values, _ = self.tables[order]
         part = gram & mask
@@ -111,83 +135,106 @@ class Models:
         return np.where((known[at] == context)[:, None], weights[at], np.float32(0))
 
 
-def kneser_ney(counts: dict[str, tuple[np.ndarray, np.ndarray]], discount: float = 0.75) -> Models:
-    """Interpolated Kneser-Ney models from each language's counts of ``ORDER``-grams.
+def kneser_ney(counted: DataFrame, langs: list[str], discount: float = 0.75) -> dict[int, DataFrame]:
+    """Interpolated Kneser-Ney models from the counts of ``ORDER``-grams (``lang``, ``gram``, ``n``): a table per order.
 
     Lower orders count in how many different contexts a gram continues, not how
-    often it occurs.  A gram that only another language has gets its backed-off
+    often it occurs.  For the language at place k a table has the count ``n<k>``,
+    the log probability ``p<k>``, the log back-off weight ``w<k>`` of the gram as
+    a context, and ``u<k>``, the log probability if one occurrence of the gram had
+    not been learned.  A gram that only another language has gets its backed-off
     probability, so one lookup serves all languages.
     """
-    langs = sorted(counts)
-    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    models = Models(langs, tables, np.full(len(langs), -np.log(1 << 16), np.float32), np.zeros(len(langs)), np.zeros(len(langs)))
-    if not langs:
-        return models
-    levels = {lang: {ORDER: counts[lang]} for lang in langs}
-    for lang in langs:
-        for order in range(ORDER - 1, 0, -1):
-            longer = levels[lang][order + 1][0]
-            levels[lang][order] = np.unique(longer & np.uint64((1 << 16 * order) - 1), return_counts=True)
+    each = range(len(langs))
+    counts = {ORDER: stored(counted.groupBy("gram").agg(
+        *[F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}") for k, lang in enumerate(langs)]), "gram-counts")}
+    for order in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * order) - 1))
+        counts[order] = stored(counts[order + 1].groupBy(shorter.alias("gram")).agg(
+            *[F.count_if(F.col(f"n{k}") > 0).alias(f"n{k}") for k in each]), "gram-counts")
+
+    def contexts(order: int) -> DataFrame:
+        return counts[order].groupBy(F.shiftrightunsigned("gram", 16).alias("context")).agg(
+            *[F.sum(f"n{k}").alias(f"total{k}") for k in each], *[F.count_if(F.col(f"n{k}") > 0).alias(f"kinds{k}") for k in each])
+
+    tables: dict[int, DataFrame] = {}
     for order in range(1, ORDER + 1):
-        known = functools.reduce(np.union1d, [levels[lang][order][0] for lang in langs])
-        tables[order] = (known, np.zeros((len(known), len(langs)), np.float32), np.zeros((len(known), len(langs)), np.float32))
-    for order in range(1, ORDER + 1):
-        known, values, _ = tables[order]
-        lower = models.log_probability(known, order - 1)
-        for k, lang in enumerate(langs):
-            own, n = levels[lang][order]
-            contexts, which = np.unique(own >> np.uint64(16), return_inverse=True)
-            total, kinds = np.bincount(which, n), np.bincount(which)
-            weight = discount * kinds / total
-            if order > 1:
-                upper = tables[order - 1]
-                at = np.minimum(np.searchsorted(upper[0], contexts), len(upper[0]) - 1)
-                found = upper[0][at] == contexts
-                upper[2][at[found], k] = np.log(weight[found])
-        pays = models.back_off(known >> np.uint64(16), order)
-        for k, lang in enumerate(langs):
-            own, n = levels[lang][order]
-            contexts, which = np.unique(own >> np.uint64(16), return_inverse=True)
-            total, kinds = np.bincount(which, n), np.bincount(which)
-            values[:, k] = lower[:, k] + pays[:, k]
-            at = np.searchsorted(known, own)
-            values[at, k] = np.log((np.maximum(n - discount, 0) + discount * kinds[which] * np.exp(lower[at, k])) / total[which])
-    for k, lang in enumerate(langs):
-        own, n = levels[lang][ORDER]
-        cost, share = -tables[ORDER][1][np.searchsorted(tables[ORDER][0], own), k], n / n.sum()
-        models.mean[k] = (cost * share).sum()
-        models.deviation[k] = np.sqrt(((cost - models.mean[k]) ** 2 * share).sum())
-    return models
-
-
-def most_frequent(counted: DataFrame, limit: int, buckets: int = 256) -> DataFrame:
-    """The ``limit`` most frequent grams of each language at most, without sorting a language in one task.
-
-    Grams are counted by frequency and hash bucket; from these few rows comes
-    the last frequency and bucket that still fits for each language.
+        rows = counts[order].withColumn("context", F.shiftrightunsigned("gram", 16)).join(contexts(order), "context")
+        if order == 1:
+            rows = rows.select("*", *[F.lit(FLOOR).alias(f"{c}{k}") for c in ("lower", "lower_u") for k in each])
+        else:
+            lower = tables[order - 1].select(F.col("gram").alias("shorter"), *[F.col(f"p{k}").alias(f"lower{k}") for k in each],
+                                             *[F.col(f"u{k}").alias(f"lower_u{k}") for k in each])
+            rows = rows.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 16 * (order - 1)) - 1))).join(lower, "shorter")
+        columns = []
+        for k in each:
+            n, total, kinds, lower, lower_u = (F.col(f"{c}{k}") for c in ("n", "total", "kinds", "lower", "lower_u"))
+            spread = discount * kinds * F.exp(lower)
+            columns += [
+                n, F.when(n > 0, F.log((F.greatest(n - discount, F.lit(0.0)) + spread) / total))
+                .when(total > 0, lower + F.log(discount * kinds / total)).otherwise(lower).alias(f"p{k}"),
+                F.when(n > 1, F.log((n - 1 - discount + spread) / (total - 1)))
+                .when((n == 1) & (total > 1), lower_u + F.log(discount * (kinds - 1) / (total - 1))).when(n == 1, lower_u).alias(f"u{k}")]
+        rows = rows.select("gram", *columns)
+        if order < ORDER:
+            weights = contexts(order + 1).select(F.col("context").alias("gram"), *[
+                F.when(F.col(f"total{k}") > 0, F.log(discount * F.col(f"kinds{k}") / F.col(f"total{k}"))).alias(f"w{k}") for k in each])
+            rows = rows.join(weights, "gram", "left").fillna(0.0, [f"w{k}" for k in each])
+        else:
+            rows = rows.select("*", *[F.lit(0.0).alias(f"w{k}") for k in each])
+        tables[order] = stored(rows, "gram-probabilities")
+    return tables
+
+
+def shared_files(tables: dict[int, DataFrame], n_langs: int) -> tuple[str, ...]:
+    """Write hashes, log probabilities and weights in ascending order to one file each, and have Spark copy them to all machines.
+
+    The rows pass through the driver in pieces, so its memory doesn't limit them.
     """
-    place = F.struct((-F.col("n")).alias("rarity"), F.pmod(F.xxhash64("gram"), F.lit(buckets)).alias("bucket"))
-    placed = counted.withColumn("place", place)
-    upto = F.sum("size").over(Window.partitionBy("lang").orderBy("place"))
-    last = (placed.groupBy("lang", "place").agg(F.count(F.lit(1)).alias("size")).withColumn("upto", upto)
-            .filter(F.col("upto") <= limit).groupBy("lang").agg(F.max("place").alias("last")))
-    return placed.join(last, "lang").filter("place <= last").select("lang", "gram", "n")
-
+    names = [[f"{c}{k}" for k in range(n_langs)] for c in "pw"]
+    # With the top bit turned over, signed numbers sort as the unsigned hashes do.
+    place = F.col("gram").bitwiseXOR(F.lit(-(1 << 63)))
+    rows = functools.reduce(DataFrame.union, [table.select(F.lit(order).alias("level"), place.alias("place"), "gram", *names[0], *names[1])
+                                              for order, table in tables.items()])
 
-def train(docs: DataFrame, max_grams: int = 400_000) -> Models:
-    """Models of all languages in ``docs`` (``text``, ``lang``).
-
-    All rows are counted.  The driver receives each language's ``max_grams``
-    most frequent four-grams at most, which bounds the models' size.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                packed = [batch.column("gram").to_numpy().tobytes(), *[
+                    np.stack([batch.column(c).to_numpy() for c in own], 1).astype(np.float32).tobytes() for own in names]]
+                yield pa.RecordBatch.from_arrays([batch.column("level")[:1], batch.column("place")[:1], *[pa.array([p], pa.binary()) for p in packed]],
+                                                 ["level", "place", "hashes", "values", "weights"])
+
+    pieces = stored(rows.orderBy("level", "place").mapInArrow(
+        pack, "level int, place long, hashes binary, values binary, weights binary"), "gram-arrays")
+    folder, mark = os.path.realpath(tempfile.mkdtemp(prefix="run-")), uuid.uuid4().hex[:12]
+    files = tuple(f"{part}-{mark}" for part in ("hashes", "values", "weights"))
+    with contextlib.ExitStack() as stack:
+        outputs = [stack.enter_context(open(os.path.join(folder, name), "wb")) for name in files]
+        for piece in pieces.orderBy("level", "place").toLocalIterator():
+            for output, data in zip(outputs, piece[2:]):
+                output.write(data)
+    for name in files:
+        pieces.sparkSession.sparkContext.addFile(os.path.join(folder, name))
+    return files
+
+
+def train(docs: DataFrame) -> Models:
+    """Models of all languages in ``docs`` (``text``, ``lang``), with every gram of every row.
+
+    Mean and deviation are those of the learned texts' cost per character, each
+    character taken as if it had not been learned: texts that the models have
+    never seen cost more than learned ones, most of all in languages of many letters.
     """
-    kept = most_frequent(stored(count_grams(docs), "gram-counts"), max_grams).toArrow()
-    counts = {}
-    for lang in sorted(pc.unique(kept.column("lang")).to_pylist()):
-        own = kept.filter(pc.equal(kept.column("lang"), lang)).sort_by("gram")
-        gram = own.column("gram").to_numpy().view(np.uint64)
-        order = np.argsort(gram)
-        counts[lang] = (gram[order], own.column("n").to_numpy()[order])
-    return kneser_ney(counts)
+    counted = stored(count_grams(docs), "gram-counts")
+    langs = sorted(row.lang for row in counted.select("lang").distinct().collect())
+    if not langs:
+        return Models([], (), (), np.zeros(0), np.zeros(0))
+    tables = kneser_ney(counted, langs)
+    sums = tables[ORDER].agg(*[F.sum(F.col(f"n{k}") * F.pow(f"u{k}", F.lit(power))) / F.sum(f"n{k}") for power in (1, 2) for k in range(len(langs))]).first()
+    first, second = np.array(sums, float).reshape(2, -1)
+    return Models(langs, shared_files(tables, len(langs)), tuple(tables[order].count() for order in tables),
+                  -first, np.sqrt(np.maximum(second - first ** 2, 0)))
 
 
 def identify(docs: DataFrame, models: Models, slack: float = 1.0, sigmas: float = 6.0) -> DataFrame:
