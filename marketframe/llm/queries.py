@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import (decontamination, fuzzy_lines, language, line_rules, main_text, mixing, near_duplicates, token_store,
-                              toxicity, warc)
+from marketframe.llm import (decontamination, fuzzy_lines, language, line_rules, main_text, mixing, near_duplicates, resampling,
+                              token_store, toxicity, warc)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def line_repeats(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every page's main text."""
     return main_text.extract_main_text(table(spark, root, "pages"))
+
+
+def target_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is drawn."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"))
