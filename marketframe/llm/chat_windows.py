@@ -51,7 +51,8 @@ def chat_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int =
     A window holds ``max_tokens`` at most, unless one turn or a system turn of
     over half that size is longer alone; no text is cut.  Conversations are worked
     on in stretches of ``stretch_turns`` turn numbers, so a very long one
-    spreads over many tasks; a stretch starts without history.
+    spreads over many tasks; a stretch starts without history, and in turns
+    without a ``conv_id`` also without a system turn of an earlier stretch.
     """
     system = F.col("role") == "system"
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
@@ -59,11 +60,11 @@ def chat_windows(turns: DataFrame, max_tokens: int = 2048, history_tokens: int =
             .withColumn("stretch", F.greatest(F.coalesce(F.floor(F.col("turn") / stretch_turns), F.lit(0)), F.lit(0))))
     own_system = F.min(F.when(system, F.struct("turn", "role", "text", "tokens")))
     # Later stretches don't see the system turn: the few conversations with such stretches pass theirs on.
-    long_ones = (rows.groupBy("conv_id").agg(F.max("stretch").alias("last"), own_system.alias("passed_on"))
+    long_ones = (rows.filter(system | (F.col("stretch") > 0)).groupBy("conv_id").agg(F.max("stretch").alias("last"), own_system.alias("passed_on"))
                  .filter("last > 0").select(F.col("conv_id").alias("long_id"), "passed_on"))
     stretch = Window.partitionBy("conv_id", "stretch")
     upto = (stretch.orderBy(F.col("turn").asc_nulls_first(), "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = (rows.join(long_ones, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    totals = (rows.join(long_ones, F.col("conv_id") == F.col("long_id"), "left")
               .withColumn("start", F.sum("tokens").over(upto) - F.col("tokens"))
               .withColumn("total", F.sum("tokens").over(stretch))
               .withColumn("opening", F.coalesce("passed_on", own_system.over(stretch))))
