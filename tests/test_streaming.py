@@ -9,7 +9,7 @@ from marketframe.operators import bars
 from marketframe.operators.scanners import daily_volume
 from marketframe.sources.store import upsert_partitions
 from marketframe.sources.tables import SCHEMAS, stream_table
-from marketframe.streaming import jobs
+from marketframe.streaming import jobs, positions
 
 T0 = dt.datetime(2026, 3, 2, 14, tzinfo=dt.timezone.utc)
 
@@ -67,7 +67,7 @@ def test_late_trades_and_fills_reach_their_bar_ranking_and_position(spark):
         jobs.run_bar_updates(stream, f"{work}/bars", f"{work}/cp1")
         jobs.run_stream_ticks(stream, f"{work}/ticks", f"{work}/cp2")
         jobs.run_stream_scanner(stream, f"{work}/volume", f"{work}/ranking", f"{work}/cp3")
-        jobs.run_stream_accounts(stream_table(spark, f"{work}/fills", "executions"), f"{work}/positions", f"{work}/cp4")
+        positions.run_stream_accounts(stream_table(spark, f"{work}/fills", "executions"), f"{work}/positions", f"{work}/cp4")
     everything = spark.read.parquet(f"{work}/trades")
     rows = lambda df, *columns: sorted(tuple(r) for r in df.select(*columns).collect())
     columns = ["con_id", "bar_start", "open", "high", "low", "close", "volume", "trade_count"]
