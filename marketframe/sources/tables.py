@@ -32,6 +32,11 @@ B = T.BooleanType()
 I = T.IntegerType()
 STRMAP = T.MapType(S, S)
 
+CONDITION = T.StructType([
+    T.StructField("kind", S), T.StructField("con_id", L), T.StructField("threshold", PX), T.StructField("at", TS),
+    T.StructField("is_more", B), T.StructField("and_next", B),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "catalog_pages": _schema(("url", S), ("fetched_at", TS), ("http_status", I), ("html", S)),
     "instruments": _schema(
@@ -78,7 +83,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_terms": _schema(
         ("order_id", L), ("peg_kind", S), ("starting_price", PX), ("delta", PX), ("reference_id", L),
         ("reference_price", PX), ("change_amount", PX), ("reference_change", PX), ("decrease", B),
-        ("range_low", PX), ("range_high", PX)),
+        ("range_low", PX), ("range_high", PX), ("group", S), ("percent", PX), ("conditions", T.ArrayType(CONDITION))),
+    "account_values": _schema(
+        ("account", S), ("model", S), ("ts", TS), ("seq", L), ("tag", S), ("value", S), ("currency", S)),
+    "stored_documents": _schema(
+        ("kind", S), ("ts", TS), ("seq", L), ("con_id", L), ("path", S), ("content", S)),
     "exchange_hours": _schema(
         ("exchange", S), ("weekday", I), ("opens", S), ("closes", S), ("time_zone", S), ("holidays", T.ArrayType(T.DateType()))),
 }
