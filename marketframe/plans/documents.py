@@ -60,10 +60,12 @@ BOOK_LEVELS = 5
 
 
 def order_book_job(spark: SparkSession, root: str) -> DataFrame:
-    """Five levels per side of every book just after the last recorded delta."""
-    depth = Tables(spark, root).depth
+    """Five levels per side of every book just after the last recorded delta, stored with each book's skipped deltas."""
+    depth, path = Tables(spark, root).depth, scratch_path(spark, "order_book")
     as_of = max_ts(depth) + dt.timedelta(microseconds=1)
-    return book.order_book(depth, BOOK_LEVELS, as_of)["levels"]
+    for name, table in book.order_book(depth, BOOK_LEVELS, as_of).items():
+        table.write.parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/levels")
 
 
 def news_reactions_job(spark: SparkSession, root: str) -> DataFrame:

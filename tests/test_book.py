@@ -2,10 +2,19 @@
 
 import datetime as dt
 import random
+import tempfile
 from decimal import Decimal
 
-from marketframe.operators.book import order_book, replay_depth
-from marketframe.sources.tables import SCHEMAS
+from marketframe.operators.book import apply_delta, order_book
+from marketframe.sources.tables import SCHEMAS, stream_table
+from marketframe.streaming.books import read_books, run_stream_order_book
+
+
+def replay_depth(operations, positions, prices, sizes):
+    """The book after all deltas, and how many were skipped."""
+    book = []
+    applied = [apply_delta(book, *delta) for delta in zip(operations, positions, zip(prices, sizes))]
+    return book, applied.count(False)
 
 
 def test_worked_case():
@@ -45,3 +54,30 @@ def test_spark_matches_direct_replay(spark):
                 for i, (px, sz) in enumerate(book[:3]):
                     want[(con, venue, side, i)] = (px, sz)
     assert got == want
+
+
+def test_stream_counts_late_deltas_and_equals_the_batch_book(spark):
+    rng = random.Random(11)
+    t0 = dt.datetime(2026, 3, 3, 9, tzinfo=dt.timezone.utc)
+    rows = [(rng.choice([1, 2]), t0 + dt.timedelta(minutes=rng.randrange(2 * 1440)), seq, rng.choice([None, "V"]), rng.randint(0, 3),
+             rng.choice(["insert", "insert", "insert", "update", "delete", "delete"]), rng.choice(["bid", "ask"]), Decimal(rng.randint(90, 110)), Decimal(1))
+            for seq in range(500)]
+    arrived, work = rows[:], tempfile.mkdtemp(prefix="run-")
+    rng.shuffle(arrived)
+    for part in (arrived[:300], arrived[300:304], arrived[250:]):  # a trigger each; deltas come a day late, some twice
+        spark.createDataFrame(part, SCHEMAS["depth"]).coalesce(1).write.mode("append").parquet(f"{work}/in")
+        run_stream_order_book(stream_table(spark, f"{work}/in", "depth"), f"{work}/books", f"{work}/cp", 3)
+    got = {}
+    for r in read_books(spark, f"{work}/books").orderBy("level").collect():
+        got.setdefault((r.con_id, r.venue, r.day, r.side), []).append((r.price, r.size))
+    want, skipped = {}, 0
+    for key in {(r[0], r[3], r[1].date(), r[6]) for r in rows}:
+        own = sorted((r for r in rows if (r[0], r[3], r[1].date(), r[6]) == key), key=lambda r: r[1:3])
+        book, missed = replay_depth(*zip(*[(r[5], r[4], r[7], r[8]) for r in own]))
+        if book:
+            want[key] = book[:3]
+        if key[2] == dt.date(2026, 3, 4):
+            skipped += missed
+    assert got == want
+    counts = order_book(spark.createDataFrame(rows, SCHEMAS["depth"]), 3, dt.datetime(2026, 3, 4, 23, 59, 59, tzinfo=dt.timezone.utc))["skipped"]
+    assert sum(r.skipped for r in counts.collect()) == skipped
