@@ -18,7 +18,6 @@ from marketframe.operators.common import distinct_by
 from marketframe.operators.orders import clean_action, distinct_fills, latest_order_rows
 
 
-
 def trade_totals(trades: DataFrame) -> DataFrame:
     """Distinct trades with running totals per instrument in (ts, seq) order: volume, notional and
     the time-weighted price integral up to each trade.  A trade without a size has volume 0."""
@@ -100,6 +99,42 @@ def participation_rates(order_log: DataFrame, executions: DataFrame, trades: Dat
     return j.select("perm_id", "algo", "own", "market", rate.alias("rate"), cap.alias("cap"), (rate > cap).alias("over_cap"))
 
 
+def _suspects(periods: DataFrame, keys: list[str], start: str) -> DataFrame:
+    """Of each order's periods, those in which its stop may be crossed for the first time.
+
+    ``periods`` holds the order (``_stop_level``), the period's ``best`` price,
+    which the stop follows, its ``worst`` price and ``known``, the best price
+    before the first period.  ``known`` of the result is that before each period.
+
+    If the worst price crosses even the stop that stood when the period began,
+    the order is stopped in it at the latest, and later periods don't matter.
+    If it doesn't cross the stop that the period's own best price gives, the
+    period holds no crossing.
+    """
+    order = Window.partitionBy(*keys).orderBy(start)
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.when(F.col("sell"), F.greatest("known", F.max("best").over(before))).otherwise(F.least("known", F.min("best").over(before)))
+    p = periods.withColumn("known", earlier)
+    p = p.withColumn("certain", F.coalesce(_crosses("worst", _stop_level(F.col("known"))), F.lit(False)))
+    p = p.withColumn("over", F.coalesce(F.max("certain").over(before), F.lit(False)))
+    return p.where(~F.col("over") & _crosses("worst", _stop_level(_better(F.col("known"), F.col("best"))))).drop("certain", "over")
+
+
+def _better(a, b):
+    return F.when(F.col("sell"), F.greatest(a, b)).otherwise(F.least(a, b))
+
+
+def _stop_level(best):
+    """The stop after the price has been at ``best``: a trail below it for a sell, above it for a buy, but never looser than the initial stop."""
+    share = F.when(F.col("sell"), 1 - F.col("pct") / 100).otherwise(1 + F.col("pct") / 100)
+    amount = F.when(F.col("sell"), best - F.col("amt")).otherwise(best + F.col("amt"))
+    return _better(F.when(F.col("pct").isNotNull(), (best * share).cast("decimal(28,8)")).otherwise(amount.cast("decimal(28,8)")), F.col("init"))
+
+
+def _crosses(price: str, level):
+    return F.when(F.col("sell"), F.col(price) <= level).otherwise(F.col(price) >= level)
+
+
 def trailing_breaches(order_log: DataFrame, trades: DataFrame) -> DataFrame:
     """Trailing-stop level of each TRAIL order over the trades after it, and the first trade that crosses it.
 
@@ -107,35 +142,50 @@ def trailing_breaches(order_log: DataFrame, trades: DataFrame) -> DataFrame:
     below the level breaches.  Buy is the mirror with the running low.  The
     trail is ``trailingPercent`` of the running extreme when given, else the
     aux price as an amount.
+
+    An order doesn't meet every trade after it.  It meets its instrument's
+    daily highs and lows, then the hourly ones of the days in which a crossing
+    is possible, and trades only in such hours.
     """
     o = latest_order_rows(order_log).where(F.col("order_type") == "TRAIL")
-    pct = F.try_element_at(F.col("attributes"), F.lit("trailingPercent")).try_cast("double")
-    init = F.try_element_at(F.col("attributes"), F.lit("trailStopPrice")).try_cast("decimal(18,8)")
-    o = o.select("perm_id", "con_id", F.col("ts").alias("o_ts"), clean_action(F.col("action")).alias("act"),
-                 pct.alias("pct"), F.col("aux_price").alias("amt"), init.alias("init"))
-    o = o.where(F.col("pct").isNotNull() | F.col("amt").isNotNull())
-    t = distinct_by(trades.select("con_id", "ts", "seq", "price"), "seq")
-    j = o.join(t, (o.con_id == t.con_id) & (t.ts >= o.o_ts)).drop(t.con_id).withColumn("__h", F.date_trunc("hour", "ts"))
-    # Running extreme per order, split by hour: the extreme of the order's earlier hours (a window over one row
-    # per order and hour) joins the running extreme inside the hour, so no order's trades sit in one task.
-    hours = j.groupBy("perm_id", "__h").agg(F.max("price").alias("__hmax"), F.min("price").alias("__hmin"))
-    prior = Window.partitionBy("perm_id").orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("perm_id", "__h", F.max("__hmax").over(prior).alias("__pmax"), F.min("__hmin").over(prior).alias("__pmin"))
-    j = j.join(hours, ["perm_id", "__h"])
-    w = Window.partitionBy("perm_id", "__h").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sell = F.col("act") != "BUY"
-    ext = F.when(sell, F.greatest(F.max("price").over(w), F.col("__pmax"))).otherwise(F.least(F.min("price").over(w), F.col("__pmin")))
-    j = j.withColumn("__ext", ext)
-    pct_level = F.when(sell, F.col("__ext") * (1 - F.col("pct") / 100)).otherwise(F.col("__ext") * (1 + F.col("pct") / 100))
-    amt_level = F.when(sell, F.col("__ext") - F.col("amt")).otherwise(F.col("__ext") + F.col("amt"))
-    raw = F.when(F.col("pct").isNotNull(), pct_level.cast("decimal(28,8)")).otherwise(amt_level.cast("decimal(28,8)"))
-    level = F.when(F.col("init").isNull(), raw).when(sell, F.greatest(raw, F.col("init"))).otherwise(F.least(raw, F.col("init")))
-    j = j.withColumn("level", level)
-    hit = F.when(sell, F.col("price") <= F.col("level")).otherwise(F.col("price") >= F.col("level"))
-    breaches = j.where(hit).groupBy("perm_id").agg(F.min_by(F.struct("seq", "ts", "level"), F.struct("ts", "seq")).alias("b"))
-    out = o.select("perm_id").join(breaches, "perm_id", "left")
-    return out.select("perm_id", F.col("b.seq").alias("breach_seq"), F.col("b.ts").alias("breach_ts"),
-                      F.col("b.level").cast("decimal(28,8)").alias("level"))
+    o = o.select("perm_id", "con_id", F.col("ts").alias("o_ts"), (clean_action(F.col("action")) != "BUY").alias("sell"),
+                 F.try_element_at(F.col("attributes"), F.lit("trailingPercent")).try_cast("double").alias("pct"), F.col("aux_price").alias("amt"),
+                 F.try_element_at(F.col("attributes"), F.lit("trailStopPrice")).try_cast("decimal(18,8)").alias("init"))
+    o = o.where(F.col("pct").isNotNull() | F.col("amt").isNotNull()).withColumns({
+        "o_hour": F.date_trunc("hour", "o_ts"), "o_day": F.date_trunc("day", "o_ts")})
+    t = (distinct_by(trades.select("con_id", "ts", "seq", "price"), "seq")
+         .withColumns({"hour": F.date_trunc("hour", "ts"), "day": F.date_trunc("day", "ts")}))
+    hours = t.groupBy("con_id", "day", "hour").agg(F.max("price").alias("high"), F.min("price").alias("low"))
+    days = hours.groupBy("con_id", "day").agg(F.max("high").alias("high"), F.min("low").alias("low"))
+
+    def priced(rows: DataFrame, period: str) -> DataFrame:
+        high, low = F.col("high"), F.col("low")
+        return rows.select("perm_id", *[c for c in o.columns if c != "perm_id"], "day", F.col(period).alias("start"),
+                           F.when(F.col("sell"), high).otherwise(low).alias("best"), F.when(F.col("sell"), low).otherwise(high).alias("worst"))
+
+    # The order's own hour counts from the order on, the rest of its day by hours, later days as a whole.
+    own = o.join(t.withColumnRenamed("con_id", "t_con"), (F.col("con_id") == F.col("t_con")) & (F.col("hour") == F.col("o_hour")) & (F.col("ts") >= F.col("o_ts")))
+    own = own.groupBy(*o.columns, "day", "hour").agg(F.max("price").alias("high"), F.min("price").alias("low"))
+    first_day = o.join(hours, "con_id").where((F.col("day") == F.col("o_day")) & (F.col("hour") > F.col("o_hour")))
+    later = o.join(days, "con_id").where(F.col("day") > F.col("o_day"))
+    none = F.lit(None).cast(trades.schema["price"].dataType)
+    periods = priced(own, "hour").unionByName(priced(first_day, "hour")).withColumn("whole_day", F.lit(False)).unionByName(
+        priced(later, "day").withColumn("whole_day", F.lit(True)))
+    found = _suspects(periods.withColumn("known", none), ["perm_id"], "start")
+    inside = found.where("whole_day").drop("start", "best", "worst").join(hours, ["con_id", "day"])
+    known = inside.select("perm_id", "hour", "known")
+    by_hour = _suspects(priced(inside, "hour").join(known.withColumnRenamed("hour", "start"), ["perm_id", "start"]), ["perm_id", "day"], "start")
+    columns = ["con_id", "perm_id", F.col("start").alias("hour"), "o_ts", "sell", "pct", "amt", "init", "known"]
+    opened = found.where("NOT whole_day").select(*columns).unionByName(by_hour.select(*columns))
+
+    j = opened.join(t.drop("day"), ["con_id", "hour"]).where("ts >= o_ts")
+    w = Window.partitionBy("perm_id", "hour").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.when(F.col("sell"), F.max("price").over(w)).otherwise(F.min("price").over(w))
+    j = j.withColumn("level", _stop_level(_better(F.col("known"), running)))
+    breaches = j.where(_crosses("price", F.col("level"))).groupBy("perm_id").agg(
+        F.min_by(F.struct("seq", "ts", "level"), F.struct("ts", "seq")).alias("b"))
+    return o.select("perm_id").join(breaches, "perm_id", "left").select(
+        "perm_id", F.col("b.seq").alias("breach_seq"), F.col("b.ts").alias("breach_ts"), F.col("b.level").cast("decimal(28,8)").alias("level"))
 
 
 #: Order types whose working price follows the quote.
