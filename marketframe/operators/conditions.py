@@ -1,96 +1,159 @@
-"""Chained order conditions evaluated over recorded trades.
+"""Chained order conditions evaluated over recorded trades and fills.
 
 A rule is a list of conditions joined left to right by AND / OR (no
-precedence; the connector of the last condition is ignored).  Kinds:
+precedence; the connector of the last condition is ignored).  ``is_more`` asks
+for at least the threshold, otherwise at most.  Kinds:
 
-* ``price``: the instrument's last trade price is >= (is_more) or <= threshold;
-* ``percent``: its change in percent against the previous day's close;
-* ``volume``: its cumulative traded size of the UTC day;
-* ``time``: the clock is >= or <= ``at``.
+* ``price``: the instrument's last trade price;
+* ``percent_change`` (or ``percent``): that price against the last one of its previous trading day;
+* ``volume``: its traded size of the UTC day so far;
+* ``time``: the clock against ``at``;
+* ``execution``: the instrument was filled since the rule was placed.
 
-A condition with no observation yet is false.  The result is the first time
-each rule holds, and the trade that made it hold.
+Volume and percent conditions need a trade on the day.  A condition that lacks
+a value is false.
+
+Only moments at which a condition may change matter.  Each condition therefore
+meets its instrument's daily ranges of price and volume, then the hourly ones of
+days that cross its threshold, and single trades only in hours that do.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from marketframe.operators.asof import asof_join, running_totals, with_next_time
 from marketframe.operators.common import distinct_by
 
+CHANGE = ["rule_id", "position", "ts", "seq", "truth"]
+
+
+def _ranges(ticks: DataFrame, period: list[str]) -> DataFrame:
+    return ticks.groupBy("con_id", *period).agg(
+        F.min("price").alias("p_low"), F.max("price").alias("p_high"), F.min("day_volume").alias("v_low"), F.max("day_volume").alias("v_high"),
+        F.min(F.struct("ts", "seq")).alias("first"), F.max_by("price", F.struct("ts", "seq")).alias("close"))
+
+
+def _holds(low: Column, high: Column) -> Column:
+    """Whether the condition holds for all values from ``low`` to ``high``; NULL if it depends."""
+    limit = F.col("limit")
+    return (F.when(limit.isNull(), False)
+            .when(F.col("is_more"), F.when(low >= limit, True).when(high < limit, False))
+            .otherwise(F.when(high <= limit, True).when(low > limit, False)))
+
+
+def _value(price: str, volume: str) -> Column:
+    """What the condition looks at: prices in hundredths, as percentages are."""
+    return F.when(F.col("kind") == "volume", F.col(volume).cast("decimal(38,16)")).otherwise((F.col(price) * 100).cast("decimal(38,16)"))
+
+
+def market_changes(conditions: DataFrame, trades: DataFrame) -> DataFrame:
+    """When price, percent and volume conditions hold or stop to hold (``CHANGE``); repeats of the present truth may be among them."""
+    t = distinct_by(trades.select("con_id", "ts", "seq", "price", F.coalesce("size", F.lit(0)).alias("size")), "seq")
+    t = t.withColumns({"day": F.to_date("ts"), "hour": F.date_trunc("hour", "ts")})
+    ticks = running_totals(t, ["con_id", "day"], ["ts", "seq"], {"day_volume": "size"})
+    hours = _ranges(ticks, ["day", "hour"])
+    order = Window.partitionBy("con_id").orderBy("day")
+    days = _ranges(ticks, ["day"]).select("*", F.lag("close").over(order).alias("previous"), F.lead("first.ts").over(order).alias("next"))
+
+    c = conditions.withColumn("threshold", F.col("threshold").cast("decimal(18,8)"))
+    # A rule needs the days from its placement on, and the last one before that.
+    by_day = c.join(days, "con_id").where(F.col("next").isNull() | (F.to_date("next") >= F.to_date("placed_at")))
+    limit = (F.when(F.col("kind") == "volume", F.col("threshold").cast("decimal(38,16)"))
+             .when(F.col("kind") == "price", (F.col("threshold") * 100).cast("decimal(38,16)"))
+             .otherwise(((F.col("threshold") + 100) * F.col("previous")).cast("decimal(38,16)")))
+    low, high = _value("p_low", "v_low"), _value("p_high", "v_high")
+    by_day = by_day.withColumn("limit", limit).withColumn("truth", _holds(low, high))
+    open_day = by_day.where("truth IS NULL").select("rule_id", "position", "kind", "is_more", "limit", "con_id", "day")
+    by_hour = open_day.join(hours, ["con_id", "day"]).withColumn("truth", _holds(low, high))
+    open_hour = by_hour.where("truth IS NULL").select("rule_id", "position", "kind", "is_more", "limit", "con_id", "hour")
+    value = _value("price", "day_volume")
+    by_tick = open_hour.join(ticks, ["con_id", "hour"]).withColumn("truth", _holds(value, value))
+    at_first = ["rule_id", "position", "first.ts", "first.seq", "truth"]
+    midnight = F.date_add("day", 1).cast("timestamp")
+    over = by_day.where((F.col("kind") != "price") & F.coalesce("truth", F.lit(True)) & (F.col("next").isNull() | (F.col("next") > midnight)))
+    return (by_day.where("truth IS NOT NULL").select(*at_first).unionByName(by_hour.where("truth IS NOT NULL").select(*at_first))
+            .unionByName(by_tick.select(*CHANGE))
+            .unionByName(over.select("rule_id", "position", midnight.alias("ts"), F.lit(None).cast("long").alias("seq"), F.lit(False).alias("truth"))))
+
 
-def _trade_metrics(trades: DataFrame) -> DataFrame:
-    t = (distinct_by(trades.select("con_id", "ts", "seq", "price", "size"), "seq")
-         .withColumn("day", F.to_date("ts")).withColumn("__vh", F.date_trunc("hour", "ts")))
-    # The day's running volume is split by (instrument, day, hour): the volume of the day's earlier hours
-    # (a window over one row per instrument and hour) plus a running sum inside the hour, so a hot
-    # instrument's day spreads over its hours instead of sitting in one task.
-    size = F.coalesce("size", F.lit(0))
-    hours = t.groupBy("con_id", "day", "__vh").agg(F.sum(size).alias("__hv"))
-    before = Window.partitionBy("con_id", "day").orderBy("__vh").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select("con_id", "day", "__vh", F.coalesce(F.sum("__hv").over(before), F.lit(0)).alias("__prev_v"))
-    hour_w = Window.partitionBy("con_id", "day", "__vh").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = (t.join(hours, ["con_id", "day", "__vh"])
-         .withColumn("day_volume", F.col("__prev_v") + F.sum(size).over(hour_w)).drop("__vh", "__prev_v"))
-    closes = t.groupBy("con_id", "day").agg(F.max_by("price", F.struct("ts", "seq")).alias("__close"))
-    prev = closes.select("con_id", "day", F.lag("__close").over(Window.partitionBy("con_id").orderBy("day")).alias("prev_close"))
-    t = t.join(prev, ["con_id", "day"], "left")
-    return t.withColumn("pct", F.when(F.col("prev_close") != 0, (F.col("price") / F.col("prev_close") - 1) * 100).cast("double"))
-
-
-def first_triggers(conditions: DataFrame, trades: DataFrame) -> DataFrame:
-    """First time each rule's chain of conditions holds.
+def clock_changes(conditions: DataFrame) -> DataFrame:
+    """When time conditions change: at their time, or right after it for those that hold up to it."""
+    c = conditions.where(F.col("kind") == "time")
+    none = F.lit(None).cast("long").alias("seq")
+    after = F.when(F.col("is_more"), F.col("at")).otherwise(F.col("at") + F.expr("INTERVAL 1 MICROSECOND"))
+    return (c.select("rule_id", "position", after.alias("ts"), none, F.col("is_more").alias("truth"))
+            .unionByName(c.where(~F.col("is_more")).select("rule_id", "position", F.lit("0001-01-01").cast("timestamp").alias("ts"), none, F.lit(True).alias("truth"))))
+
+
+def fill_changes(conditions: DataFrame, executions: DataFrame) -> DataFrame:
+    """The first fill of each execution condition's instrument at or after its rule's placement."""
+    fills = executions.groupBy("con_id", "ts").agg(F.min("seq").alias("seq"))
+    firsts = fills.groupBy("con_id").agg(F.min("ts").alias("first"))
+    c = conditions.where(F.col("kind") == "execution").withColumn("before", F.col("placed_at") - F.expr("INTERVAL 1 MICROSECOND"))
+    found = asof_join(c, with_next_time(fills, ["con_id"]), ["con_id"], left_ts="before", right_cols=["next_ts"], prefix="fill_")
+    first = F.when(F.col("fill_ts").isNull(), F.col("first")).otherwise(F.col("fill_next_ts"))
+    return (found.join(firsts, "con_id").select("rule_id", "position", first.alias("ts"), F.lit(None).cast("long").alias("seq"), F.lit(True).alias("truth"))
+            .where("ts IS NOT NULL"))
+
+
+def first_moments(conditions: DataFrame, trades: DataFrame, executions: DataFrame | None, moment: Sequence[str]) -> DataFrame:
+    """The first time (``ts``, ``seq``) from ``placed_at`` on at which each rule's chain holds; rules that never do are left out.
+
+    ``conditions``: rule_id, placed_at, position (0..), kind, con_id, threshold, at, is_more, and_next.
+    Changes that agree in the columns ``moment`` happen at once.
+    """
+    n = conditions.agg(F.max("position")).first()[0]
+    if n is None:
+        return conditions.sparkSession.createDataFrame([], "rule_id long, ts timestamp, seq long")
+    changes = market_changes(conditions.where(~F.col("kind").isin("time", "execution")), trades).unionByName(clock_changes(conditions))
+    if executions is not None:
+        changes = changes.unionByName(fill_changes(conditions, executions))
+    links = conditions.groupBy("rule_id").agg(F.min("placed_at").alias("placed_at"), F.max("position").alias("last"),
+                                              F.map_from_entries(F.collect_list(F.struct("position", F.coalesce("and_next", F.lit(False))))).alias("and_next"))
+    placed = links.select("rule_id", F.lit(-1).alias("position"), F.col("placed_at").alias("ts"), F.lit(None).cast("long").alias("seq"),
+                          F.lit(None).cast("boolean").alias("truth"))
+    upto = (Window.partitionBy("rule_id").orderBy(*[F.col(m).asc_nulls_first() for m in moment])
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    state = lambda p: F.coalesce(F.last(F.when(F.col("position") == p, F.col("truth")), ignorenulls=True).over(upto), F.lit(False))
+    states = changes.unionByName(placed).select("rule_id", "ts", "seq", *[state(p).alias(f"is_{p}") for p in range(n + 1)]).join(links, "rule_id")
+    chain = F.col("is_0")
+    for p in range(1, n + 1):
+        joined = F.when(F.col("and_next")[p - 1], chain & F.col(f"is_{p}")).otherwise(chain | F.col(f"is_{p}"))
+        chain = F.when(F.col("last") >= p, joined).otherwise(chain)
+    hits = states.where(chain & (F.col("ts") >= F.col("placed_at"))).groupBy("rule_id").agg(F.min(F.struct("ts", "seq")).alias("h"))
+    return hits.select("rule_id", "h.ts", "h.seq")
+
+
+def first_triggers(conditions: DataFrame, trades: DataFrame, executions: DataFrame | None = None) -> DataFrame:
+    """First time each rule's chain of conditions holds, trade by trade.
 
     ``conditions``: rule_id, position (0..), kind, con_id, threshold, at,
-    is_more, and_next.  Returns rule_id, trigger_ts, trigger_seq (NULL when
-    the rule never holds in the data).
+    is_more, and_next, all watched from the first recorded trade on.  Returns
+    rule_id, trigger_ts, trigger_seq (NULL when the rule never holds in the
+    data; no ``trigger_seq`` when the clock or a fill made it hold).
+    """
+    start = trades.agg(F.min("ts")).first()[0]
+    watched = conditions.withColumn("placed_at", F.lit(start).cast("timestamp"))
+    hits = first_moments(watched, trades, executions, ["ts", "seq"])
+    return (conditions.select("rule_id").distinct().join(hits, "rule_id", "left")
+            .select("rule_id", F.col("ts").alias("trigger_ts"), F.col("seq").alias("trigger_seq")))
+
+
+def conditional_orders(order_terms: DataFrame, order_log: DataFrame, trades: DataFrame, executions: DataFrame) -> DataFrame:
+    """When each order with conditions was placed, and when its whole chain first held (``active_at``, NULL if never).
+
+    Trades and fills of one time count together.
     """
-    c = conditions
-    n_pos = c.agg(F.max("position")).first()[0]
-    n_pos = -1 if n_pos is None else int(n_pos)
-    metrics = _trade_metrics(trades)
-    market = c.where(F.col("kind") != "time").join(metrics, "con_id")
-    observed = F.when(F.col("kind") == "price", F.col("price").cast("double")).when(
-        F.col("kind") == "volume", F.col("day_volume").cast("double")).when(F.col("kind") == "percent", F.col("pct"))
-    truth = F.when(F.col("is_more"), observed >= F.col("threshold")).otherwise(observed <= F.col("threshold"))
-    events = market.select("rule_id", "position", "ts", "seq", truth.alias("truth"))
-    clock = c.where(F.col("kind") == "time").select("rule_id", "position", F.col("at").alias("ts"), F.lit(None).cast("bigint").alias("seq"),
-                                                    F.lit(None).cast("boolean").alias("truth"))
-    ev = events.unionByName(clock).withColumn("__h", F.date_trunc("hour", "ts"))
-    # Each condition's latest truth is carried per (rule, hour): the last value of the rule's earlier hours
-    # (a window over one row per rule and hour) fills in until the hour gives its own, so no rule's events
-    # sit in one task.
-    if n_pos >= 0:
-        order = F.struct("ts", F.coalesce("seq", F.lit(-(2 ** 63))))
-        hour_last = ev.groupBy("rule_id", "__h").agg(*[
-            F.max_by("truth", F.when((F.col("position") == p) & F.col("truth").isNotNull(), order)).alias(f"__l{p}")
-            for p in range(n_pos + 1)])
-        prior = Window.partitionBy("rule_id").orderBy("__h").rowsBetween(Window.unboundedPreceding, -1)
-        hour_last = hour_last.select(F.col("rule_id").alias("__rid"), F.col("__h").alias("__hh"),
-                                     *[F.last(f"__l{p}", ignorenulls=True).over(prior).alias(f"__c{p}") for p in range(n_pos + 1)])
-        on = (ev["rule_id"] == hour_last["__rid"]) & ev["__h"].eqNullSafe(hour_last["__hh"])
-        ev = ev.join(hour_last, on).drop("__rid", "__hh")
-    w = (Window.partitionBy("rule_id", "__h").orderBy("ts", F.col("seq").asc_nulls_first())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    states = [F.coalesce(F.last(F.when(F.col("position") == p, F.col("truth")), ignorenulls=True).over(w), F.col(f"__c{p}"),
-                         F.lit(False))
-              for p in range(n_pos + 1)]
-    ev = ev.select("rule_id", "ts", "seq", F.array(*states).alias("m")) if n_pos >= 0 else ev.select("rule_id", "ts", "seq", F.array().alias("m"))
-    meta = c.groupBy("rule_id").agg(F.sort_array(F.collect_list(F.struct("position", "kind", "at", "is_more", "and_next"))).alias("conds"))
-    ev = ev.join(meta, "rule_id")
-    def value(i):
-        """Condition i at an event: time conditions read the event time, the others their carried state."""
-        cond = F.col("conds")[i]
-        tv = F.when(cond["is_more"], F.col("ts") >= cond["at"]).otherwise(F.col("ts") <= cond["at"])
-        return F.when(cond["kind"] == "time", tv).otherwise(F.col("m")[cond["position"]])
-
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(F.size("conds") - 1, F.lit(1))),
-        value(0),
-        lambda acc, i: F.when(i >= F.size("conds"), acc).otherwise(
-            F.when(F.col("conds")[i - 1]["and_next"], acc & value(i)).otherwise(acc | value(i))))
-    hits = ev.where(folded).groupBy("rule_id").agg(F.min(F.struct("ts", "seq")).alias("h"))
-    rules = c.select("rule_id").distinct()
-    return rules.join(hits, "rule_id", "left").select("rule_id", F.col("h.ts").alias("trigger_ts"), F.col("h.seq").alias("trigger_seq"))
+    placed = order_log.groupBy("order_id").agg(F.min("ts").alias("placed_at"))
+    orders = distinct_by(order_terms.where(F.size("conditions") > 0), "order_id").select("order_id", "conditions").join(placed, "order_id", "left")
+    rules = orders.select(F.col("order_id").alias("rule_id"), "placed_at", F.posexplode("conditions").alias("position", "c")).select(
+        "rule_id", "placed_at", "position", "c.*")
+    at_once = distinct_by(trades.select("con_id", "ts", "seq", "price", "size"), "seq").groupBy("con_id", "ts").agg(
+        F.max_by("price", "seq").alias("price"), F.sum("size").alias("size"), F.max("seq").alias("seq"))
+    hits = first_moments(rules.where("placed_at IS NOT NULL"), at_once, executions, ["ts"])
+    return orders.join(hits, F.col("order_id") == F.col("rule_id"), "left").select("order_id", "placed_at", F.col("ts").alias("active_at"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import accounts as acct
+from marketframe.operators import conditions
 from marketframe.operators import execution as ex
 from marketframe.operators import orders as ops
 from marketframe.plans.params import max_ts
@@ -190,3 +191,16 @@ def reference_peg_deviation_job(spark: SparkSession, root: str) -> DataFrame:
     """Distance of every fill of an order pegged to another instrument from its implied price."""
     t = Tables(spark, root)
     return ex.reference_peg_deviation(t.executions, t.order_terms, t.order_log, t.instruments, t.quotes)
+
+
+def store_activations(spark: SparkSession, t: Tables, path: str) -> DataFrame:
+    """Merge the activation time of every order with conditions into the table at ``path`` by order_id."""
+    active = conditions.conditional_orders(t.order_terms, t.order_log, t.trades, t.executions)
+    active = active.withColumn("id_bucket", F.pmod(F.col("order_id"), F.lit(ORDER_BUCKETS)))
+    upsert_partitions(spark, active, path, ["order_id"], ["id_bucket"])
+    return read_partitioned(spark, path, active.schema).drop("id_bucket")
+
+
+def conditional_order_build_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each conditional order's chain of conditions first held, replayed over all trades and fills."""
+    return store_activations(spark, Tables(spark, root), scratch_path(spark, "activations"))
