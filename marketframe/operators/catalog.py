@@ -15,7 +15,7 @@ from pyspark.sql import Window
 
 from marketframe.functions.exprs import MISSING_MARKER, set_url_param, strip, url_param
 from marketframe.functions.html import html_elements
-from marketframe.operators.common import latest_by
+from marketframe.operators.common import first_by, latest_by
 
 #: Text on exchange pages whose symbol table comes after an order-types table.
 ORDER_TYPES_MARKER = "Order Types - Click to Expand"
@@ -138,7 +138,11 @@ def extract_tabs(elements: DataFrame) -> DataFrame:
 
 def extract_pagination(elements: DataFrame) -> DataFrame:
     """First page link and page count of each exchange page (its own url and 1 without a list)."""
-    pages = exchange_pages(elements)
+    return pagination_of(exchange_pages(elements).select("url"), elements)
+
+
+def pagination_of(pages: DataFrame, elements: DataFrame) -> DataFrame:
+    """First page link and page count of the given pages (``url``)."""
     ul = _first_with_class(elements, "ul", "pagination", "ul_no")
     li = elements.where(F.col("tag") == "li").join(ul, "url").where(F.col("parent_no") == F.col("ul_no"))
     anchors = first_anchor(elements)
@@ -235,36 +239,37 @@ def union_listings(*parts: DataFrame) -> DataFrame:
     return out
 
 
-CATALOG_COLUMNS = ["product", "region", "country", "exchange", "page_no", "row_no", "broker_symbol", "description",
+CATALOG_COLUMNS = ["product", "region", "country", "exchange", "tab", "page_no", "row_no", "broker_symbol", "description",
                    "link", "con_id", "symbol", "currency"]
 
 
 def build_catalog(elements: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
-    """Walk product -> region -> exchange -> listing pages into one wide catalogue.
+    """Walk product -> region -> exchange -> tab -> listing pages into one wide catalogue.
 
     Each link is followed by an equi-join on URL, so a link that was never
-    fetched simply gives no rows.  Returns the catalogue and the listing
-    pages that were fetched but hold no listing table.
+    fetched simply gives no rows.  Of an exchange's tabs with equal names the
+    first counts.  Returns the catalogue and the listing pages that were
+    fetched but hold no listing table.
     """
     regions = extract_regions(elements).select(
         url_param(F.col("url"), "p").alias("product"), "region", F.col("link").alias("region_url"))
-    exchanges = extract_exchanges(elements).select(
-        F.col("url").alias("region_url"), "country", "exchange", F.col("exchange_link").alias("exchange_url"), "products", "hours")
-    pagination = extract_pagination(elements).withColumnRenamed("url", "exchange_url")
-    listing_pages = page_urls(pagination.withColumnRenamed("exchange_url", "url")).withColumnRenamed("source_url", "exchange_url")
+    exchanges = regions.join(extract_exchanges(elements).select(
+        F.col("url").alias("region_url"), "country", "exchange", F.col("exchange_link").alias("exchange_url"), "products", "hours"), "region_url")
+    named = first_by(extract_tabs(elements), ["url", "tab"], ["tab_no"]).select(F.col("url").alias("exchange_url"), "tab", "tab_link")
+    fetched = latest_pages(pages).select("url")
+    pagination = pagination_of(fetched, elements)
+    listing_pages = page_urls(pagination).withColumnRenamed("source_url", "tab_link")
     symbols = extract_symbols(elements, pages).withColumnRenamed("url", "page_url")
-    walk = (regions.join(exchanges, "region_url").join(listing_pages, "exchange_url"))
+    walk = exchanges.join(named, "exchange_url").join(listing_pages, "tab_link")
     catalog = walk.join(symbols, "page_url").select(*CATALOG_COLUMNS)
-    fetched = latest_pages(pages).select(F.col("url").alias("page_url"))
-    empty = (walk.join(fetched, "page_url").join(symbols.select("page_url").distinct(), "page_url", "left_anti")
-             .select("product", "region", "country", "exchange", "page_no", "page_url"))
+    empty = (walk.join(fetched.withColumnRenamed("url", "page_url"), "page_url")
+             .join(symbols.select("page_url").distinct(), "page_url", "left_anti")
+             .select("product", "region", "country", "exchange", "tab", "page_no", "page_url"))
     products = regions.select("product", "region", F.col("region_url").alias("link"))
     sites = extract_websites(elements).withColumnRenamed("url", "exchange_url")
-    exchange_level = (regions.join(exchanges, "region_url").join(sites, "exchange_url", "left")
+    exchange_level = (exchanges.join(sites, "exchange_url", "left")
                       .select("product", "region", "country", "exchange", F.col("exchange_url").alias("exchange_link"),
                               "products", "hours", "website").dropDuplicates())
-    tabs = (regions.join(exchanges, "region_url")
-            .join(extract_tabs(elements).withColumnRenamed("url", "exchange_url"), "exchange_url")
-            .join(pagination, "exchange_url", "left")
+    tabs = (exchanges.join(named, "exchange_url").join(pagination.withColumnRenamed("url", "tab_link"), "tab_link", "left")
             .select("product", "region", "country", "exchange", "tab", "tab_link", "first_page_link", "n_pages"))
     return {"catalog": catalog, "pages_without_listing": empty, "products": products, "exchanges": exchange_level, "tabs": tabs}

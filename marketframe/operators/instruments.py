@@ -137,12 +137,17 @@ def resolve_instruments(specs: DataFrame, instruments: DataFrame) -> DataFrame:
 
     A spec joins the instruments on the first field it sets, in the order
     of ``ROUTE_FIELDS`` (one equi-join per route); its other set fields are checked after the join.
-    Unset fields match anything and exchange SMART matches any exchange.
-    A spec that sets nothing, or only exchange SMART, names no
-    instrument.  An unmatched spec keeps one row with a NULL con_id and n_matches 0.
+    Unset fields match anything and exchange SMART matches any exchange, so a
+    spec that sets nothing else names every instrument.  An unmatched spec
+    keeps one row with a NULL con_id and n_matches 0.
     """
     inst = instruments.select(*SPEC_FIELDS)
-    matches = None
+    specs = specs.withColumn("exchange", F.when(F.col("exchange") != "SMART", F.col("exchange")))
+    # Specs without any condition meet the master slice by slice, so that their rows come from many tasks.
+    n_slices = 64
+    empty = specs.where(F.coalesce(*[F.col(f).cast("string") for f in SPEC_FIELDS]).isNull())
+    matches = (empty.select("spec_id", F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("slice"))
+               .join(inst.select("con_id", F.pmod(F.hash("con_id"), F.lit(n_slices)).alias("slice")), "slice").select("spec_id", "con_id"))
     for i, route in enumerate(ROUTE_FIELDS):
         earlier_unset = F.lit(True)
         for prev in ROUTE_FIELDS[:i]:
@@ -155,12 +160,8 @@ def resolve_instruments(specs: DataFrame, instruments: DataFrame) -> DataFrame:
             if f == route:
                 continue
             sv, iv = F.col(f"s_{f}"), F.col(f)
-            ok = sv.isNull() | (_norm(f, sv) == _norm(f, iv))
-            if f == "exchange":
-                ok = ok | (sv == "SMART")
-            j = j.where(ok)
-        part_matches = j.select("spec_id", "con_id")
-        matches = part_matches if matches is None else matches.unionByName(part_matches)
+            j = j.where(sv.isNull() | (_norm(f, sv) == _norm(f, iv)))
+        matches = matches.unionByName(j.select("spec_id", "con_id"))
     matches = matches.distinct()
     counts = matches.groupBy("spec_id").agg(F.count(F.lit(1)).alias("n_matches"))
     found = matches.join(counts, "spec_id")

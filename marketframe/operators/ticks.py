@@ -73,7 +73,7 @@ def prevailing_quotes(trades: DataFrame, quotes: DataFrame, tolerance_seconds: f
 
 
 def effective_spreads(trades: DataFrame, quotes: DataFrame, tolerance_seconds: float = 60) -> DataFrame:
-    """Per instrument and UTC day: size-weighted effective and quoted spreads in basis points."""
+    """Per instrument and UTC day: size-weighted effective and quoted spreads in basis points (NULL if all sizes are 0)."""
     t = distinct_by(trades.select("con_id", "ts", "seq", "price", "size"), "seq")
     q = distinct_by(quotes.select("con_id", "ts", "seq", "bid", "ask"), "seq")
     j = asof_join(t, q, ["con_id"], right_cols=["bid", "ask"], prefix="q_", tolerance_seconds=tolerance_seconds)
@@ -88,8 +88,8 @@ def effective_spreads(trades: DataFrame, quotes: DataFrame, tolerance_seconds: f
         F.count(F.lit(1)).alias("n"),
         F.sum(size * eff).alias("__e"), F.sum(size * quoted).alias("__q"), F.sum(size).alias("__s"))
     return out.select("con_id", "day", "n",
-                      F.round(F.col("__e") / F.col("__s"), 6).alias("effective_bps"),
-                      F.round(F.col("__q") / F.col("__s"), 6).alias("quoted_bps"))
+                      F.round(F.try_divide("__e", "__s"), 6).alias("effective_bps"),
+                      F.round(F.try_divide("__q", "__s"), 6).alias("quoted_bps"))
 
 
 #: Default price-increment bands as (low edge, increment).

@@ -14,8 +14,9 @@ from marketframe.sources.tables import Tables
 
 
 def _elements(spark: SparkSession, root: str):
+    """Element rows, parsed once for all that read them, and the pages."""
     pages = Tables(spark, root).catalog_pages
-    return ops.page_elements(pages), pages
+    return ops.page_elements(pages).checkpoint(eager=True), pages
 
 
 def extract_regions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +78,7 @@ LEVELS = {
     "products": (["product", "region"], ["product", "region"]),
     "exchanges": (["product", "region"], ["country", "exchange"]),
     "tabs": (["product", "region", "country", "exchange"], ["tab"]),
-    "listings": (["product", "region"], ["exchange", "page_no", "row_no"]),
+    "listings": (["product", "region"], ["exchange", "tab", "page_no", "row_no"]),
 }
 
 
@@ -90,7 +91,7 @@ def write_catalog(df: DataFrame, level: str, path: str) -> None:
     keys, order = LEVELS[level]
     if df.isEmpty():
         return
-    (df.repartition(*keys).sortWithinPartitions(*keys, *order).write.mode("overwrite")
+    (df.hint("rebalance", *keys).sortWithinPartitions(*keys, *order).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{path}/{level}"))
 
 

@@ -113,6 +113,19 @@ def test_catalog_walk(spark):
     assert empty == [("B", 1)]
 
 
+def test_every_tab_brings_its_own_pages(spark):
+    ex, etf, bonds = f"{BASE}/exchange?e=A", f"{BASE}/tab?t=etf", f"{BASE}/tab?t=bonds"
+    symbols = lambda *names: "<table><tbody></tbody></table><table><tbody>" + "".join(f"<tr><td>{n}</td><td>x</td><td>{n}</td><td>USD</td></tr>" for n in names) + "</tbody></table>"
+    count = f'<ul class="pagination"><li>prev</li><li><a href="{etf}&page=1">1</a></li><li>2</li><li>next</li></ul>'
+    selector = (f'<div class="btn-selectors"><a href="#">Stocks</a><a href="{etf}">ETFs</a><a href="{bonds}">ETFs</a>'
+                f'<a href="{BASE}/never">Funds</a></div>')
+    pages = _pages(spark, [(f"{BASE}/products?p=stk", 200, PRODUCT), (f"{BASE}/products?p=stk&region=north", 200, REGION),
+                           (ex, 200, selector + symbols("S1")), (etf, 200, symbols("E1") + count), (f"{etf}&page=1", 200, symbols("E1")),
+                           (f"{etf}&page=2", 200, symbols("E2", "E3")), (bonds, 200, symbols("B1"))])
+    rows = c.build_catalog(c.page_elements(pages), pages)["catalog"].where("exchange = 'A'").select("tab", "page_no", "row_no", "broker_symbol")
+    assert sorted(tuple(r) for r in rows.collect()) == [("ETFs", 1, 1, "E1"), ("ETFs", 2, 1, "E2"), ("ETFs", 2, 2, "E3"), ("Stocks", 1, 1, "S1")]
+
+
 def test_store_levels_and_read_back(spark, tmp_path):
     from marketframe.plans.catalog import list_exchanges, list_symbols, store_catalog
 
