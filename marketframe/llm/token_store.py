@@ -23,9 +23,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,15 +72,30 @@ def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class CachedEncoder:
-    """Encodes columns of text, each different piece once as long as the cache holds it."""
+    """Encodes columns of text, each different piece once as long as the cache of about ``max_bytes`` holds it."""
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 900_000):
+    def __init__(self, tokenizer_file: str, max_bytes: int = 60_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.max_pieces = max_pieces
-        self.known: dict[str, bytes] = {}
+        self.max_bytes = max_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        self.pieces = pa.array([], pa.large_string())
+        self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def learn(self, pieces: pa.Array) -> None:
+        """Encode ``pieces`` and add them to the known ones; a few thousand at a time, so that few objects are alive."""
+        ids, lengths = [self.ids], [self.lengths]
+        for start in range(0, len(pieces), 4096):
+            some = pieces.slice(start, 4096).to_numpy(zero_copy_only=False).tolist()
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+        self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with ``end_id`` after it, and the n + 1 offsets of the texts."""
@@ -86,16 +103,15 @@ class CachedEncoder:
         cuts = safe_cuts(data, offsets)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)),
                                                   pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-        different = pieces.dictionary.to_pylist()
-        new = [p for p in different if p not in self.known]
-        if len(self.known) + len(new) > self.max_pieces:
-            self.known, new = {}, different
-        self.known.update(zip(new, (np.array(e.ids, np.uint32).tobytes()
-                                    for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        encoded = [self.known[p] for p in different]
-        index = pieces.indices.to_numpy(zero_copy_only=False)
-        ids, at = gather(np.frombuffer(b"".join(encoded), np.uint32),
-                         np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4, index)
+        if self.pieces.nbytes + self.ids.nbytes + self.lengths.nbytes > self.max_bytes:
+            self.forget()
+        place = pc.index_in(pieces.dictionary, value_set=self.pieces)
+        new, known = place.is_null().to_numpy(zero_copy_only=False), len(self.pieces)
+        place = pc.fill_null(place, 0).to_numpy().astype(np.int64)
+        if new.any():
+            self.learn(pieces.dictionary.filter(pa.array(new)))
+            place[new] = known + np.arange(np.count_nonzero(new))
+        ids, at = gather(self.ids, self.lengths, place[pieces.indices.to_numpy(zero_copy_only=False)])
         ends = at[np.searchsorted(cuts, offsets)]
         return np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
@@ -108,26 +124,25 @@ def gather(values: np.ndarray, lengths: np.ndarray, index: np.ndarray) -> tuple[
     return values[np.arange(at[-1]) + np.repeat(starts[index] - at[:-1], taken)], at
 
 
-def re_pair(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 10, min_count: int = 16,
-            max_rules: int = 15_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Compress ``ids`` by rules; returns the symbols, the rules (n x 2) and the documents' offsets.
+def re_pair(ids: np.ndarray, ends: np.ndarray, first_rule: int, min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compress ``ids`` by rules until no pair occurs ``min_count`` times; returns the symbols, the rules (n x 2) and the documents' offsets.
 
     ``ends`` are the documents' n + 1 offsets; no pair spans two documents.  A
     round replaces the most frequent pairs that cannot overlap one another: no
-    symbol is the left part of one and the right part of another.
+    symbol is the left part of one and the right part of another.  Pairs are
+    first counted by a short hash, so only those that may be frequent are sorted.
     """
     symbols, rules = ids.astype(np.uint32), []
     last = np.zeros(len(symbols), bool)
     last[ends[1:][np.diff(ends) > 0] - 1] = True
-    for _ in range(rounds):
-        if len(symbols) < 2 or len(rules) >= max_rules:
-            break
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        found, counts = np.unique(pairs[~last[:-1]], return_counts=True)
+    while len(symbols) > 1:
+        short = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77) >> np.uint32(14)).astype(np.int64)
+        at = np.flatnonzero((np.bincount(short) >= min_count)[short] & ~last[:-1])
+        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        found, counts = np.unique(pairs, return_counts=True)
         often = np.flatnonzero(counts >= min_count)
-        often = often[np.argsort(-counts[often], kind="stable")][:max_rules - len(rules)]
         lefts, rights, chosen = set(), set(), []
-        for pair in found[often].tolist():
+        for pair in found[often[np.argsort(-counts[often], kind="stable")]].tolist():
             left, right = pair >> 32, pair & 0xFFFFFFFF
             if left in rights or right in lefts or left == right and (left in lefts or right in rights):
                 continue
@@ -141,9 +156,10 @@ def re_pair(ids: np.ndarray, ends: np.ndarray, first_rule: int, rounds: int = 10
         order = np.sort(np.array(chosen, np.uint64))
         is_left, is_right = np.zeros(first_rule + len(rules), bool), np.zeros(first_rule + len(rules), bool)
         is_left[list(lefts)], is_right[list(rights)] = True, True
-        at = np.flatnonzero(is_left[symbols[:-1]] & is_right[symbols[1:]] & ~last[:-1])
-        place = np.minimum(np.searchsorted(order, pairs[at]), len(order) - 1)
-        hit = order[place] == pairs[at]
+        may = is_left[symbols[at]] & is_right[symbols[at + 1]]
+        at, pairs = at[may], pairs[may]
+        place = np.minimum(np.searchsorted(order, pairs), len(order) - 1)
+        hit = order[place] == pairs
         at, place = at[hit], place[hit]
         run = np.flatnonzero(np.concatenate([[True], np.diff(at) != 1]))  # x x x x: every other pair counts
         even = (np.arange(len(at)) - np.repeat(run, np.diff(np.append(run, len(at))))) % 2 == 0
