@@ -129,35 +129,45 @@ def re_pair(ids: np.ndarray, ends: np.ndarray, first_rule: int, min_count: int =
 
     ``ends`` are the documents' n + 1 offsets; no pair spans two documents.  A
     round replaces the most frequent pairs that cannot overlap one another: no
-    symbol is the left part of one and the right part of another.  Pairs are
-    first counted by a short hash, so only those that may be frequent are sorted.
+    symbol is the left part of one and the right part of another.
+
+    Pairs are first counted by a short hash, so only those that may be frequent
+    are sorted.  A pair that is rare stays rare; each round therefore looks only
+    at pairs that may have been frequent before it or hold one of its new symbols.
     """
     symbols, rules = ids.astype(np.uint32), []
     last = np.zeros(len(symbols), bool)
     last[ends[1:][np.diff(ends) > 0] - 1] = True
-    while len(symbols) > 1:
-        short = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA77) >> np.uint32(14)).astype(np.int64)
-        at = np.flatnonzero((np.bincount(short) >= min_count)[short] & ~last[:-1])
-        pairs = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+    watched = ~last
+    while True:
+        at = np.flatnonzero(watched & ~last)
+        left, right = symbols[at], symbols[at + 1]
+        short = (left * np.uint32(0x9E3779B1) + right * np.uint32(0x85EBCA77) >> np.uint32(14)).astype(np.int64)
+        some = (np.bincount(short) >= min_count)[short] if len(at) else np.zeros(0, bool)
+        some = np.flatnonzero(some)
+        at, left, right = at.take(some), left.take(some), right.take(some)
+        pairs = left.astype(np.uint64) << np.uint64(32) | right
         found, counts = np.unique(pairs, return_counts=True)
         often = np.flatnonzero(counts >= min_count)
         lefts, rights, chosen = set(), set(), []
         for pair in found[often[np.argsort(-counts[often], kind="stable")]].tolist():
-            left, right = pair >> 32, pair & 0xFFFFFFFF
-            if left in rights or right in lefts or left == right and (left in lefts or right in rights):
+            a, b = pair >> 32, pair & 0xFFFFFFFF
+            if a in rights or b in lefts or a == b and (a in lefts or b in rights):
                 continue
-            lefts.add(left)
-            rights.add(right)
-            if left == right:  # keeps this symbol out of all other pairs of the round
-                rights.add(left)
+            lefts.add(a)
+            rights.add(b)
+            if a == b:  # keeps this symbol out of all other pairs of the round
+                rights.add(a)
             chosen.append(pair)
         if not chosen:
             break
         order = np.sort(np.array(chosen, np.uint64))
         is_left, is_right = np.zeros(first_rule + len(rules), bool), np.zeros(first_rule + len(rules), bool)
         is_left[list(lefts)], is_right[list(rights)] = True, True
-        may = is_left[symbols[at]] & is_right[symbols[at + 1]]
-        at, pairs = at[may], pairs[may]
+        watched = np.zeros(len(symbols), bool)
+        watched[at] = True
+        may = np.flatnonzero(is_left[left] & is_right[right])
+        at, pairs = at.take(may), pairs.take(may)
         place = np.minimum(np.searchsorted(order, pairs), len(order) - 1)
         hit = order[place] == pairs
         at, place = at[hit], place[hit]
@@ -166,9 +176,11 @@ def re_pair(ids: np.ndarray, ends: np.ndarray, first_rule: int, min_count: int =
         at, place = at[even], place[even]
         symbols[at] = first_rule + len(rules) + place
         last[at] = last[at + 1]
+        watched[at] = watched[at[at > 0] - 1] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        keep = np.flatnonzero(keep)
+        symbols, last, watched = symbols.take(keep), last.take(keep), watched.take(keep)
         rules.extend((int(p) >> 32, int(p) & 0xFFFFFFFF) for p in order)
     offsets = np.concatenate([[0], np.flatnonzero(last) + 1])
     full = np.concatenate([[0], np.cumsum(np.diff(ends) > 0)])
@@ -239,12 +251,16 @@ def store_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 "symbols": symbols.astype(np.uint16 if small else np.uint32).tobytes()}], schema=BLOCKS)
 
         for batch in batches:
-            for piece in slices(batch, "text", 2 * block_tokens):
-                held.append((*encoder.encode(piece.column("text"), end_id), piece.column("doc_id").to_pylist()))
-                if sum(len(h[0]) for h in held) >= block_tokens:
-                    yield block()
-                    held.clear()
-                    number += 1
+            for piece in slices(batch, "text", 8 * block_tokens):
+                ids, at = encoder.encode(piece.column("text"), end_id)
+                doc_ids = piece.column("doc_id").to_pylist()
+                cuts = np.flatnonzero(np.diff(at[:-1] // (block_tokens // 4), prepend=-1, append=-1))
+                for first, end in zip(cuts, cuts[1:]):  # quarters of blocks
+                    held.append((ids[at[first]:at[end]], at[first:end + 1] - at[first], doc_ids[first:end]))
+                    if sum(len(h[0]) for h in held) >= block_tokens:
+                        yield block()
+                        held.clear()
+                        number += 1
         if held:
             yield block()
 
