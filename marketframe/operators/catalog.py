@@ -273,3 +273,29 @@ def build_catalog(elements: DataFrame, pages: DataFrame) -> dict[str, DataFrame]
     tabs = (exchanges.join(named, "exchange_url").join(pagination.withColumnRenamed("url", "tab_link"), "tab_link", "left")
             .select("product", "region", "country", "exchange", "tab", "tab_link", "first_page_link", "n_pages"))
     return {"catalog": catalog, "pages_without_listing": empty, "products": products, "exchanges": exchange_level, "tabs": tabs}
+
+
+def reconcile_listings(catalog: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Compare the catalogue with the instrument master, one row per con_id of either.
+
+    ``state``: 'new' (only listed), 'unlisted' (only in the master), 'matched'
+    (a listing and a master row agree in symbol and currency) or 'conflict'.
+    Symbols are compared trimmed and without regard to case; a NULL agrees
+    with nothing.
+    """
+    place = F.struct("product", "region", "exchange")
+    symbol = lambda column: F.upper(strip(F.col(column))).alias("symbol")
+    listed = catalog.where(F.col("con_id") != 0).select("con_id", symbol("broker_symbol"), "currency", place.alias("place"), F.lit(True).alias("listed"))
+    known = instruments.where("con_id IS NOT NULL").select("con_id", symbol("symbol"), "currency", F.lit(False).alias("listed"))
+    rows = listed.unionByName(known, allowMissingColumns=True).distinct()
+    # Agreement is a symbol and currency of one con_id that occur on both sides.
+    pairs = rows.groupBy("con_id", "symbol", "currency").agg(
+        F.collect_set("place").alias("places"), F.bool_or("listed").alias("listed"), F.bool_or(~F.col("listed")).alias("known"))
+    both = F.col("listed") & F.col("known") & F.col("symbol").isNotNull() & F.col("currency").isNotNull()
+    names = lambda side: F.sort_array(F.collect_set(F.when(F.col(side), F.col("symbol"))))
+    found = pairs.groupBy("con_id").agg(
+        F.bool_or("listed").alias("listed"), F.bool_or("known").alias("known"), F.bool_or(both).alias("agree"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_listings"),
+        names("listed").alias("listed_symbols"), names("known").alias("master_symbols"))
+    state = F.when(~F.col("known"), "new").when(~F.col("listed"), "unlisted").when(F.col("agree"), "matched").otherwise("conflict")
+    return found.select("con_id", state.alias("state"), "n_listings", "listed_symbols", "master_symbols")

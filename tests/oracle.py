@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["catalog_pages", "instruments", "trades", "quotes", "depth", "bar_requests", "bar_responses",
-          "load_ledger", "order_log", "order_events", "executions", "news", "order_terms", "exchange_hours"]
+          "load_ledger", "order_log", "order_events", "executions", "news", "order_terms", "exchange_hours", "account_values"]
 
 
 def duckdb_rows(sql: str, root: str):
