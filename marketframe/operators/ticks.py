@@ -38,7 +38,10 @@ TICK_KINDS = ("Last", "AllLast", "BidAsk", "MidPoint")
 
 
 def select_ticks(trades: DataFrame, quotes: DataFrame, kind: str) -> DataFrame:
-    """The Last, AllLast, BidAsk or MidPoint view; columns a kind does not use are NULL."""
+    """The Last, AllLast, BidAsk or MidPoint view; columns a kind does not use are NULL.
+
+    A quote is past its limit if either side is.
+    """
     if kind not in TICK_KINDS:
         raise ValueError(f"kind must be one of {TICK_KINDS}")
     none = {
@@ -51,7 +54,8 @@ def select_ticks(trades: DataFrame, quotes: DataFrame, kind: str) -> DataFrame:
                 "past_limit": F.col("past_limit"), "unreported": F.col("unreported")}
     elif kind == "BidAsk":
         t = distinct_by(quotes, "seq")
-        cols = {"bid": F.col("bid"), "ask": F.col("ask"), "bid_size": F.col("bid_size"), "ask_size": F.col("ask_size")}
+        cols = {"bid": F.col("bid"), "ask": F.col("ask"), "bid_size": F.col("bid_size"), "ask_size": F.col("ask_size"),
+                "past_limit": F.col("bid_past_low") | F.col("ask_past_high")}
     else:
         t = distinct_by(quotes.where(F.col("bid").isNotNull() & F.col("ask").isNotNull()), "seq")
         cols = {"price": ((F.col("bid") + F.col("ask")) / 2).cast("decimal(19,9)")}
