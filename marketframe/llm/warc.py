@@ -47,23 +47,23 @@ def with_record_types(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
             .withColumn("refers_to", F.when(~F.col("page_id").eqNullSafe(F.col("__first")), F.col("__first"))).drop("__digest", "__first"))
 
 
-def chunks(payload: bytes, size: int) -> Iterator[bytes]:
+def chunks(payload: memoryview, size: int) -> Iterator[bytes]:
     """The payload in pieces of up to ``size`` bytes that don't cut a UTF-8 character; one empty piece if it is empty."""
     start = 0
     while True:
         end = min(start + size, len(payload))
         while end < len(payload) and payload[end] & 0xC0 == 0x80:
             end -= 1
-        yield payload[start:end]
+        yield bytes(payload[start:end])
         start = end
         if start >= len(payload):
             return
 
 
-def segments(row: dict, record_id: str, date: str, chunk_bytes: int) -> Iterator[bytes]:
-    """The WARC records of one page, without the blank lines that end them."""
+def segments(row: dict, payload: memoryview, record_id: str, date: str, chunk_bytes: int) -> Iterator[bytes]:
+    """The WARC records of one page, without the blank lines that end them; only one chunk of ``payload`` is copied at a time."""
     revisit = row["refers_to"] is not None
-    pieces = [b""] if revisit else chunks((row["html"] or "").encode(), chunk_bytes)
+    pieces = [b""] if revisit else chunks(payload, chunk_bytes)
     long = not revisit and row["payload_bytes"] > chunk_bytes
     url = "".join(c if c.isprintable() and c != " " else f"%{ord(c):02X}" for c in row["url"] or "about:blank")
     digest, total = hashlib.sha256(), 0
@@ -97,9 +97,11 @@ def write_archives(pages: DataFrame, path: str, chunk_bytes: int = 1_000_000, ar
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
         whole = lambda: pa.RecordBatch.from_arrays([pa.array([GAP.join(held).decode()], pa.string())], ["value"])
         for batch in batches:
-            for i in range(batch.num_rows):
+            html = batch.column("html")
+            for i, row in enumerate(batch.drop_columns(["html"]).to_pylist()):
                 number += 1
-                for record in segments(batch.slice(i, 1).to_pylist()[0], str(uuid.uuid5(uuid.NAMESPACE_OID, f"{part}/{number}")), date, chunk_bytes):
+                payload = memoryview(html[i].as_buffer() or b"").cast("B")  # the UTF-8 text where it lies in the batch
+                for record in segments(row, payload, str(uuid.uuid5(uuid.NAMESPACE_OID, f"{part}/{number}")), date, chunk_bytes):
                     if held and size + len(record) > archive_bytes:
                         yield whole()
                         held, size = [], 0
