@@ -1,6 +1,6 @@
 """Near-duplicate documents by DartMinHash signatures.
 
-A document is a weighted set of word runs.  Hashed darts are thrown at the
+A document is a set of word runs, each weighed by how often the text has it.  Hashed darts are thrown at the
 region of each element, as wide as its weight; the darts are the same for that
 element in every document.  Of the darts that hit, the earliest per coordinate
 makes the signature, so two documents agree in a coordinate with a probability
@@ -9,7 +9,8 @@ coordinates are filled, so the cost is about one step per element plus
 ``k log k`` darts, not ``k`` steps per element.
 
 Documents that agree in a whole band of coordinates are candidates; their
-similarity is then computed from the elements themselves.
+similarity is then computed from the elements themselves: from an even sample
+if that is clear enough, else from all of them.
 """
 
 from __future__ import annotations
@@ -85,32 +86,54 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, n
     return runs[new], np.diff(np.append(new, len(runs))), np.searchsorted(text[new], np.arange(len(offsets)))
 
 
-def sketch(docs: DataFrame, size: int = 5, counted: bool = False, kept: int = 512) -> DataFrame:
+def run_numbers(runs: np.ndarray, counts: np.ndarray, offsets: np.ndarray, kept: int | None = None) -> list[np.ndarray]:
+    """For every text the ``kept`` smallest numbers (all by default) that stand for its runs, ascending.
+
+    A run that a text has n times gives n numbers, the same in every text, so
+    the plain similarity of these sets is the weighted one of the runs.
+    """
+    run = np.repeat(np.arange(len(runs)), counts)
+    nth = np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
+    short = (mix(runs[run] + nth.astype(np.uint64) * GOLDEN) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    bounds = np.concatenate([[0], np.cumsum(counts)])[offsets]
+    return [np.unique(short[a:b])[:kept] for a, b in zip(bounds, bounds[1:])]
+
+
+def sketch(docs: DataFrame, size: int = 5, kept: int = 512) -> DataFrame:
     """``text_key``, ``doc_id``, band ``keys`` and ``sample`` for every row of ``docs`` (``doc_id``, ``text``).
 
-    ``counted`` weighs a run of words by how often the text has it.  ``sample``
-    holds the ``kept`` smallest hashes of the text's runs: all of them for most
-    texts, an even sample of the whole text for longer ones.
+    ``sample`` holds the ``kept`` smallest numbers of the text's runs: all of
+    them for most texts, an even sample of the whole text for longer ones.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", 2_000_000):
                 runs, counts, offsets = shingle_sets(piece.column("text"), size)
-                signature = dart_signatures(runs, counts.astype(float) if counted else np.ones(len(runs)), offsets)
+                signature = dart_signatures(runs, counts.astype(float), offsets)
                 keys = np.zeros((len(signature), BANDS), np.uint64)
                 for row in range(ROWS):
                     keys = mix(keys * GOLDEN + signature[:, row::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))
-                short = (mix(runs) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-                samples = [np.unique(short[a:b])[:kept] for a, b in zip(offsets, offsets[1:])]
                 yield pa.RecordBatch.from_arrays([
                     piece.column("text_key"), piece.column("doc_id"),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1).view(np.int64))),
-                    pa.array(samples, pa.list_(pa.int32()))], ["text_key", "doc_id", "keys", "sample"])
+                    pa.array(run_numbers(runs, counts, offsets, kept), pa.list_(pa.int32()))], ["text_key", "doc_id", "keys", "sample"])
 
     return (docs.select(text_key().alias("text_key"), "doc_id", "text")
             .mapInArrow(read, "text_key long, doc_id long, keys array<long>, sample array<int>"))
 
 
+def whole_sets(docs: DataFrame, wanted: DataFrame, size: int = 5) -> DataFrame:
+    """``text_key`` and ``numbers``, all numbers of the text's runs, for the texts in ``wanted`` (``text_key``)."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text", 2_000_000):
+                numbers = run_numbers(*shingle_sets(piece.column("text"), size))
+                yield pa.RecordBatch.from_arrays([piece.column("text_key"), pa.array(numbers, pa.list_(pa.int32()))], ["text_key", "numbers"])
+
+    texts = docs.select(text_key().alias("text_key"), "text").join(wanted, "text_key", "left_semi").dropDuplicates(["text_key"])
+    return texts.mapInArrow(read, "text_key long, numbers array<int>")
+
+
 def text_key():
     """Equal for equal texts; null counts as empty."""
     return F.xxhash64(F.coalesce("text", F.lit("")))
@@ -148,30 +171,46 @@ def candidate_pairs(texts: DataFrame, all_pairs_up_to: int = 40, hubs: int = 2)
     return near.union(far).distinct()
 
 
-def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, size: int = 5) -> DataFrame:
+def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, size: int = 5, kept: int = 512, margin: float = 0.08) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``class_size``, ``n_links``, ``text_key``, ``class_key``.
 
     A class holds documents connected by links of ``min_similarity`` or more
-    over runs of ``size`` words; ``class_id`` is its least ``doc_id`` (null only
-    if it has no other).  ``n_links`` counts the verified links of a text to
+    over runs of ``size`` words, weighed by how often a text has them;
+    ``class_id`` is its least ``doc_id`` (null only if it has no other).  ``n_links`` counts the verified links of a text to
     different texts.  Equal texts are always of one class (null equals an empty
     text); texts without words have no links, and texts shorter than ``size``
     words are compared whole.
+
+    Texts of more than ``kept`` runs are first compared by a sample of that
+    size.  Pairs within ``margin`` of ``min_similarity``, over four standard
+    errors, are then settled on all their runs.
     """
-    members = stored(sketch(docs, size), "sketches")
+    members = stored(sketch(docs, size, kept), "sketches")
     texts = members.filter(F.size("sample") > 0).select("text_key", "keys").dropDuplicates(["text_key"])
     pairs = candidate_pairs(texts)
     samples = members.select("text_key", "sample").dropDuplicates(["text_key"])
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = batch.column("left"), batch.column("right")
-            close = [similarity(left[i].values.to_numpy(), right[i].values.to_numpy()) >= min_similarity for i in range(len(left))]
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
-
-    both = (pairs.join(samples.select(F.col("text_key").alias("a"), F.col("sample").alias("left")), "a")
-            .join(samples.select(F.col("text_key").alias("b"), F.col("sample").alias("right")), "b"))
-    links = stored(both.select("a", "b", "left", "right").mapInArrow(verify, "a long, b long"), "verified-links")
+            found = np.array([similarity(left[i].values.to_numpy(), right[i].values.to_numpy(), kept) for i in range(len(left))])
+            whole = np.maximum(pc.list_value_length(left).to_numpy(), pc.list_value_length(right).to_numpy()) < kept
+            unclear = ~whole & (np.abs(found - min_similarity) <= margin)
+            rows = batch.select(["a", "b"])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(unclear, pa.bool_())], ["a", "b", "unclear"]).filter(
+                pa.array(unclear | (found >= min_similarity), pa.bool_()))
+
+    def beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        return (pairs.join(sets.select(F.col("text_key").alias("a"), F.col(column).alias("left")), "a")
+                .join(sets.select(F.col("text_key").alias("b"), F.col(column).alias("right")), "b").select("a", "b", "left", "right"))
+
+    close = stored(beside(pairs, samples, "sample").mapInArrow(estimate, "a long, b long, unclear boolean"), "close-pairs")
+    unclear = close.filter("unclear").select("a", "b")
+    sets = stored(whole_sets(docs, unclear.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), size), "whole-sets")
+    common = F.size(F.array_intersect("left", "right"))
+    settled = beside(unclear, sets, "numbers").filter(
+        common / (F.size("left") + F.size("right") - common) >= min_similarity)
+    links = stored(close.filter("not unclear").select("a", "b").union(settled.select("a", "b")), "verified-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("text_key")).groupBy("text_key").agg(F.count(F.lit(1)).alias("n_links"))
     placed = (members.select("doc_id", "text_key")
               .join(connected_groups(links).withColumnRenamed("node", "text_key"), "text_key", "left")
