@@ -122,8 +122,15 @@ def sketch(docs: DataFrame, size: int = 5, kept: int = 512) -> DataFrame:
             .mapInArrow(read, "text_key long, doc_id long, keys array<long>, sample array<int>"))
 
 
-def whole_sets(docs: DataFrame, wanted: DataFrame, size: int = 5) -> DataFrame:
-    """``text_key`` and ``numbers``, all numbers of the text's runs, for the texts in ``wanted`` (``text_key``)."""
+def whole_sets(docs: DataFrame, wanted: DataFrame, size: int = 5, max_sent: int = 1_000_000) -> DataFrame:
+    """``text_key`` and ``numbers``, all numbers of the text's runs, for the texts in ``wanted`` (``text_key``, no key twice).
+
+    Up to ``max_sent`` keys are sent to all tasks, so other texts are dropped
+    where they are read.  More keys are joined by a shuffle, with the same result.
+    """
+    if wanted.count() <= max_sent:
+        wanted = F.broadcast(wanted)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", 2_000_000):
@@ -206,7 +213,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.8, size: int = 5,
 
     close = stored(beside(pairs, samples, "sample").mapInArrow(estimate, "a long, b long, unclear boolean"), "close-pairs")
     unclear = close.filter("unclear").select("a", "b")
-    sets = stored(whole_sets(docs, unclear.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), size), "whole-sets")
+    wanted = stored(unclear.select(F.explode(F.array("a", "b")).alias("text_key")).distinct(), "unclear-texts")
+    sets = stored(whole_sets(docs, wanted, size), "whole-sets")
     common = F.size(F.array_intersect("left", "right"))
     settled = beside(unclear, sets, "numbers").filter(
         common / (F.size("left") + F.size("right") - common) >= min_similarity)
