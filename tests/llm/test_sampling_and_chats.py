@@ -11,6 +11,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +65,14 @@ def test_resampling_equals_a_direct_computation(spark, max_words):
         docs, target, max_words, 50, 30, 10, 2024)
 
 
+def test_features_of_a_later_piece_of_a_batch():
+    texts = ["Filler that shifts the rest", "A b-C d", "É", "E f g"]
+    n_words, [(buckets, text)] = resampling.feature_buckets(pa.array(texts).slice(1), 1, 10_000)
+    assert n_words.tolist() == [4, 1, 3]
+    assert text.tolist() == [0, 0, 0, 0, 1, 2, 2, 2]
+    assert buckets.tolist() == [zlib.crc32(w.encode()) % 10_000 for w in "a b c d É e f g".split()]
+
+
 def test_resampling_of_odd_and_missing_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
     none = docs.limit(0)
