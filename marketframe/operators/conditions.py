@@ -13,9 +13,12 @@ for at least the threshold, otherwise at most.  Kinds:
 Volume and percent conditions need a trade on the day.  A condition that lacks
 a value is false.
 
-Only moments at which a condition may change matter.  Each condition therefore
-meets its instrument's daily ranges of price and volume, then the hourly ones of
-days that cross its threshold, and single trades only in hours that do.
+Only moments at which a whole chain may come to hold matter.  Each condition
+meets its instrument's daily ranges of price and volume.  A day that crosses its
+threshold is opened only if the chain may hold on it, given what is known of the
+other conditions, and did not surely hold before.  The same goes for the hours of
+open days and the minutes of open hours, so few single trades are looked at,
+however many orders watch a busy instrument.
 """
 
 from __future__ import annotations
@@ -27,15 +30,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from marketframe.operators.asof import asof_join, running_totals, with_next_time
+from marketframe.llm.groups import stored
 from marketframe.operators.common import distinct_by
 
-CHANGE = ["rule_id", "position", "ts", "seq", "truth"]
+#: A condition's ``truth`` from a moment on; NULL while it changes inside the period that starts at ``open``.
+CHANGE = ["rule_id", "position", "ts", "seq", "truth", "open"]
+PERIODS = ["day", "hour", "minute"]
+CONDITION = ["rule_id", "position", "kind", "is_more", "limit", "con_id"]
 
 
 def _ranges(ticks: DataFrame, period: list[str]) -> DataFrame:
+    at = F.struct("ts", "seq")
     return ticks.groupBy("con_id", *period).agg(
         F.min("price").alias("p_low"), F.max("price").alias("p_high"), F.min("day_volume").alias("v_low"), F.max("day_volume").alias("v_high"),
-        F.min(F.struct("ts", "seq")).alias("first"), F.max_by("price", F.struct("ts", "seq")).alias("close"))
+        F.min(at).alias("first"), F.max(at).alias("last"), F.max_by("price", at).alias("close"), F.max_by("day_volume", at).alias("v_close"))
 
 
 def _holds(low: Column, high: Column) -> Column:
@@ -51,43 +59,66 @@ def _value(price: str, volume: str) -> Column:
     return F.when(F.col("kind") == "volume", F.col(volume).cast("decimal(38,16)")).otherwise((F.col(price) * 100).cast("decimal(38,16)"))
 
 
-def market_changes(conditions: DataFrame, trades: DataFrame) -> DataFrame:
-    """When price, percent and volume conditions hold or stop to hold (``CHANGE``); repeats of the present truth may be among them."""
+def _truths(periods: DataFrame) -> DataFrame:
+    """Each condition's ``truth`` in its period (NULL if it changes) and ``after`` the period's last trade."""
+    end = _value("close", "v_close")
+    return periods.withColumns({"truth": _holds(_value("p_low", "v_low"), _value("p_high", "v_high")), "after": _holds(end, end)})
+
+
+def _change(at: str, truth: Column, period: Column | None = None) -> list[Column | str]:
+    opened = F.lit(None).cast("timestamp") if period is None else period
+    return ["rule_id", "position", F.col(f"{at}.ts").alias("ts"), F.col(f"{at}.seq").alias("seq"), truth.alias("truth"), opened.alias("open")]
+
+
+def market_changes(conditions: DataFrame, trades: DataFrame, others: DataFrame, rules: DataFrame, moment: Sequence[str]) -> DataFrame:
+    """``others`` and when price, percent and volume conditions hold or stop to hold (``CHANGE``).
+
+    Where a condition's truth can't make its rule's chain hold for the first time, it may be given as false.
+    Repeats of the present truth may be among the rows.
+    """
     t = distinct_by(trades.select("con_id", "ts", "seq", "price", F.coalesce("size", F.lit(0)).alias("size")), "seq")
-    t = t.withColumns({"day": F.to_date("ts"), "hour": F.date_trunc("hour", "ts")})
-    ticks = running_totals(t, ["con_id", "day"], ["ts", "seq"], {"day_volume": "size"})
-    hours = _ranges(ticks, ["day", "hour"])
+    t = t.withColumns({period: F.date_trunc(period, "ts") for period in PERIODS})
+    ticks = stored(running_totals(t, ["con_id", "day"], ["ts", "seq"], {"day_volume": "size"}), "watched-trades")
     order = Window.partitionBy("con_id").orderBy("day")
     days = _ranges(ticks, ["day"]).select("*", F.lag("close").over(order).alias("previous"), F.lead("first.ts").over(order).alias("next"))
 
     c = conditions.withColumn("threshold", F.col("threshold").cast("decimal(18,8)"))
     # A rule needs the days from its placement on, and the last one before that.
-    by_day = c.join(days, "con_id").where(F.col("next").isNull() | (F.to_date("next") >= F.to_date("placed_at")))
+    rows = c.join(days, "con_id").where(F.col("next").isNull() | (F.to_date("next") >= F.to_date("placed_at")))
     limit = (F.when(F.col("kind") == "volume", F.col("threshold").cast("decimal(38,16)"))
              .when(F.col("kind") == "price", (F.col("threshold") * 100).cast("decimal(38,16)"))
              .otherwise(((F.col("threshold") + 100) * F.col("previous")).cast("decimal(38,16)")))
-    low, high = _value("p_low", "v_low"), _value("p_high", "v_high")
-    by_day = by_day.withColumn("limit", limit).withColumn("truth", _holds(low, high))
-    open_day = by_day.where("truth IS NULL").select("rule_id", "position", "kind", "is_more", "limit", "con_id", "day")
-    by_hour = open_day.join(hours, ["con_id", "day"]).withColumn("truth", _holds(low, high))
-    open_hour = by_hour.where("truth IS NULL").select("rule_id", "position", "kind", "is_more", "limit", "con_id", "hour")
-    value = _value("price", "day_volume")
-    by_tick = open_hour.join(ticks, ["con_id", "hour"]).withColumn("truth", _holds(value, value))
-    at_first = ["rule_id", "position", "first.ts", "first.seq", "truth"]
+    rows = stored(_truths(rows.withColumn("limit", limit)).select(*CONDITION, "day", "first", "last", "next", "truth", "after"), "condition-days")
     midnight = F.date_add("day", 1).cast("timestamp")
-    over = by_day.where((F.col("kind") != "price") & F.coalesce("truth", F.lit(True)) & (F.col("next").isNull() | (F.col("next") > midnight)))
-    return (by_day.where("truth IS NOT NULL").select(*at_first).unionByName(by_hour.where("truth IS NOT NULL").select(*at_first))
-            .unionByName(by_tick.select(*CHANGE))
-            .unionByName(over.select("rule_id", "position", midnight.alias("ts"), F.lit(None).cast("long").alias("seq"), F.lit(False).alias("truth"))))
+    over = rows.where((F.col("kind") != "price") & F.coalesce("truth", F.lit(True)) & (F.col("next").isNull() | (F.col("next") > midnight)))
+    changes = others.unionByName(over.withColumn("end", F.struct(midnight.alias("ts"), F.lit(None).cast("long").alias("seq")))
+                                 .select(*_change("end", F.lit(False))))
+    for period, finer in zip(PERIODS, [*PERIODS[1:], None]):
+        changes = changes.unionByName(rows.where("truth IS NOT NULL").select(*_change("first", F.col("truth"))))
+        crossed = rows.where("truth IS NULL")
+        after = crossed.select(*_change("last", F.col("after")))
+        states = replay(changes.unionByName(crossed.select(*_change("first", F.col("truth"), F.col(period)))).unionByName(after), rules, moment)
+        needed = stored(open_periods(states, moment).withColumnRenamed("open", period), "open-periods")
+        key = ["rule_id", "position", period]
+        closed = crossed.join(needed, key, "left_anti")
+        changes = (changes.unionByName(closed.select(*_change("first", F.lit(False))))
+                   .unionByName(closed.select(*_change("last", F.col("after")))))
+        inside = crossed.join(needed, key, "left_semi").select(*CONDITION, period)
+        if finer:
+            rows = stored(_truths(inside.join(_ranges(ticks, [period, finer]), ["con_id", period]))
+                          .select(*CONDITION, finer, "first", "last", "truth", "after"), f"condition-{finer}s")
+    value = _value("price", "day_volume")
+    single = inside.join(ticks, ["con_id", period]).withColumn("at", F.struct("ts", "seq"))
+    return changes.unionByName(single.select(*_change("at", _holds(value, value))))
 
 
 def clock_changes(conditions: DataFrame) -> DataFrame:
     """When time conditions change: at their time, or right after it for those that hold up to it."""
     c = conditions.where(F.col("kind") == "time")
-    none = F.lit(None).cast("long").alias("seq")
+    none, whole = F.lit(None).cast("long").alias("seq"), F.lit(None).cast("timestamp").alias("open")
     after = F.when(F.col("is_more"), F.col("at")).otherwise(F.col("at") + F.expr("INTERVAL 1 MICROSECOND"))
-    return (c.select("rule_id", "position", after.alias("ts"), none, F.col("is_more").alias("truth"))
-            .unionByName(c.where(~F.col("is_more")).select("rule_id", "position", F.lit("0001-01-01").cast("timestamp").alias("ts"), none, F.lit(True).alias("truth"))))
+    return (c.select("rule_id", "position", after.alias("ts"), none, F.col("is_more").alias("truth"), whole)
+            .unionByName(c.where(~F.col("is_more")).select("rule_id", "position", F.lit("0001-01-01").cast("timestamp").alias("ts"), none, F.lit(True).alias("truth"), whole)))
 
 
 def fill_changes(conditions: DataFrame, executions: DataFrame) -> DataFrame:
@@ -97,38 +128,71 @@ def fill_changes(conditions: DataFrame, executions: DataFrame) -> DataFrame:
     c = conditions.where(F.col("kind") == "execution").withColumn("before", F.col("placed_at") - F.expr("INTERVAL 1 MICROSECOND"))
     found = asof_join(c, with_next_time(fills, ["con_id"]), ["con_id"], left_ts="before", right_cols=["next_ts"], prefix="fill_")
     first = F.when(F.col("fill_ts").isNull(), F.col("first")).otherwise(F.col("fill_next_ts"))
-    return (found.join(firsts, "con_id").select("rule_id", "position", first.alias("ts"), F.lit(None).cast("long").alias("seq"), F.lit(True).alias("truth"))
+    return (found.join(firsts, "con_id").select("rule_id", "position", first.alias("ts"), F.lit(None).cast("long").alias("seq"), F.lit(True).alias("truth"),
+                                                F.lit(None).cast("timestamp").alias("open"))
             .where("ts IS NOT NULL"))
 
 
+def replay(changes: DataFrame, rules: DataFrame, moment: Sequence[str]) -> DataFrame:
+    """Each rule's moments from ``placed_at`` on: whether its chain ``may`` and whether it must (``sure``) hold, and the ``open`` periods.
+
+    ``open`` lists, by position, the start of the period in which the condition changes at that moment.
+    """
+    placed = rules.select("rule_id", F.lit(-1).alias("position"), F.col("placed_at").alias("ts"), F.lit(None).cast("long").alias("seq"),
+                          F.lit(None).cast("boolean").alias("truth"), F.lit(None).cast("timestamp").alias("open"))
+    upto = (Window.partitionBy("rule_id").orderBy(*[F.col(m).asc_nulls_first() for m in moment])
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    n = rules.agg(F.max("last")).first()[0] or 0
+    state = lambda p: F.last(F.when(F.col("position") == p, F.struct("truth", "open")), ignorenulls=True).over(upto)
+    states = changes.unionByName(placed).select("rule_id", "ts", "seq", *[state(p).alias(f"is_{p}") for p in range(n + 1)]).join(rules, "rule_id")
+
+    def chain(unknown) -> Column:
+        holds = lambda p: F.coalesce(F.col(f"is_{p}.truth"), unknown(p))
+        whole = holds(0)
+        for p in range(1, n + 1):
+            joined = F.when(F.col("and_next")[p - 1], whole & holds(p)).otherwise(whole | holds(p))
+            whole = F.when(F.col("last") >= p, joined).otherwise(whole)
+        return whole
+
+    return states.where("ts >= placed_at").select(
+        "rule_id", "ts", "seq", chain(lambda p: F.col(f"is_{p}.open").isNotNull()).alias("may"), chain(lambda p: F.lit(False)).alias("sure"),
+        F.array(*[F.col(f"is_{p}.open") for p in range(n + 1)]).alias("open"))
+
+
+def open_periods(states: DataFrame, moment: Sequence[str]) -> DataFrame:
+    """``rule_id``, ``position`` and ``open``: the periods inside which a chain may come to hold before it surely does."""
+    at = F.struct(*moment)
+    ends = states.withColumn("end", F.min(F.when(F.col("sure"), at)).over(Window.partitionBy("rule_id")))
+    return (ends.where(F.col("may") & (F.col("end").isNull() | (at < F.col("end"))))
+            .select("rule_id", F.posexplode("open").alias("position", "open")).where("open IS NOT NULL").distinct())
+
+
 def first_moments(conditions: DataFrame, trades: DataFrame, executions: DataFrame | None, moment: Sequence[str]) -> DataFrame:
     """The first time (``ts``, ``seq``) from ``placed_at`` on at which each rule's chain holds; rules that never do are left out.
 
     ``conditions``: rule_id, placed_at, position (0..), kind, con_id, threshold, at, is_more, and_next.
     Changes that agree in the columns ``moment`` happen at once.
     """
-    n = conditions.agg(F.max("position")).first()[0]
-    if n is None:
-        return conditions.sparkSession.createDataFrame([], "rule_id long, ts timestamp, seq long")
-    changes = market_changes(conditions.where(~F.col("kind").isin("time", "execution")), trades).unionByName(clock_changes(conditions))
+    changes = clock_changes(conditions)
     if executions is not None:
         changes = changes.unionByName(fill_changes(conditions, executions))
-    links = conditions.groupBy("rule_id").agg(F.min("placed_at").alias("placed_at"), F.max("position").alias("last"),
+    rules = conditions.groupBy("rule_id").agg(F.min("placed_at").alias("placed_at"), F.max("position").alias("last"),
                                               F.map_from_entries(F.collect_list(F.struct("position", F.coalesce("and_next", F.lit(False))))).alias("and_next"))
-    placed = links.select("rule_id", F.lit(-1).alias("position"), F.col("placed_at").alias("ts"), F.lit(None).cast("long").alias("seq"),
-                          F.lit(None).cast("boolean").alias("truth"))
-    upto = (Window.partitionBy("rule_id").orderBy(*[F.col(m).asc_nulls_first() for m in moment])
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    state = lambda p: F.coalesce(F.last(F.when(F.col("position") == p, F.col("truth")), ignorenulls=True).over(upto), F.lit(False))
-    states = changes.unionByName(placed).select("rule_id", "ts", "seq", *[state(p).alias(f"is_{p}") for p in range(n + 1)]).join(links, "rule_id")
-    chain = F.col("is_0")
-    for p in range(1, n + 1):
-        joined = F.when(F.col("and_next")[p - 1], chain & F.col(f"is_{p}")).otherwise(chain | F.col(f"is_{p}"))
-        chain = F.when(F.col("last") >= p, joined).otherwise(chain)
-    hits = states.where(chain & (F.col("ts") >= F.col("placed_at"))).groupBy("rule_id").agg(F.min(F.struct("ts", "seq")).alias("h"))
+    changes, rules = stored(changes, "clock-and-fill-changes"), stored(rules, "rules")
+    changes = market_changes(on_market(conditions), trades, changes, rules, moment)
+    hits = replay(changes, rules, moment).where("sure").groupBy("rule_id").agg(F.min(F.struct("ts", "seq")).alias("h"))
     return hits.select("rule_id", "h.ts", "h.seq")
 
 
+def on_market(conditions: DataFrame) -> DataFrame:
+    return conditions.where(~F.col("kind").isin("time", "execution"))
+
+
+def watched(trades: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The trades of instruments that a condition looks at."""
+    return trades.join(on_market(conditions).select("con_id").distinct(), "con_id", "left_semi")
+
+
 def first_triggers(conditions: DataFrame, trades: DataFrame, executions: DataFrame | None = None) -> DataFrame:
     """First time each rule's chain of conditions holds, trade by trade.
 
@@ -138,8 +202,8 @@ def first_triggers(conditions: DataFrame, trades: DataFrame, executions: DataFra
     data; no ``trigger_seq`` when the clock or a fill made it hold).
     """
     start = trades.agg(F.min("ts")).first()[0]
-    watched = conditions.withColumn("placed_at", F.lit(start).cast("timestamp"))
-    hits = first_moments(watched, trades, executions, ["ts", "seq"])
+    placed = conditions.withColumn("placed_at", F.lit(start).cast("timestamp"))
+    hits = first_moments(placed, watched(trades, conditions), executions, ["ts", "seq"])
     return (conditions.select("rule_id").distinct().join(hits, "rule_id", "left")
             .select("rule_id", F.col("ts").alias("trigger_ts"), F.col("seq").alias("trigger_seq")))
 
@@ -153,7 +217,7 @@ def conditional_orders(order_terms: DataFrame, order_log: DataFrame, trades: Dat
     orders = distinct_by(order_terms.where(F.size("conditions") > 0), "order_id").select("order_id", "conditions").join(placed, "order_id", "left")
     rules = orders.select(F.col("order_id").alias("rule_id"), "placed_at", F.posexplode("conditions").alias("position", "c")).select(
         "rule_id", "placed_at", "position", "c.*")
-    at_once = distinct_by(trades.select("con_id", "ts", "seq", "price", "size"), "seq").groupBy("con_id", "ts").agg(
+    at_once = distinct_by(watched(trades, rules).select("con_id", "ts", "seq", "price", "size"), "seq").groupBy("con_id", "ts").agg(
         F.max_by("price", "seq").alias("price"), F.sum("size").alias("size"), F.max("seq").alias("seq"))
     hits = first_moments(rules.where("placed_at IS NOT NULL"), at_once, executions, ["ts"])
     return orders.join(hits, F.col("order_id") == F.col("rule_id"), "left").select("order_id", "placed_at", F.col("ts").alias("active_at"))

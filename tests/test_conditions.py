@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketframe.operators.conditions import conditional_orders
+from marketframe.operators.conditions import clock_changes, conditional_orders, market_changes
 from marketframe.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -72,3 +72,16 @@ def test_orders_become_active_at_the_first_moment(spark, seed):
     aware = lambda t: t and t.replace(tzinfo=dt.timezone.utc)
     assert {r.order_id: (aware(r.placed_at), aware(r.active_at)) for r in got.collect()} == want
     assert len({t for _, t in want.values()}) > 20
+
+
+def test_orders_on_a_busy_instrument_look_at_few_single_trades(spark):
+    """Every trade crosses all thresholds, but each order needs only the first minutes after it was placed."""
+    n_trades, n_orders = 3000, 40
+    trades = spark.createDataFrame([(1, T0 + dt.timedelta(seconds=20 * i), i, Decimal(90 + 20 * (i % 2)), Decimal(1)) for i in range(n_trades)],
+                                   "con_id long, ts timestamp, seq long, price decimal(18,8), size decimal(18,8)")
+    rules = spark.createDataFrame(
+        [(i, T0 + dt.timedelta(minutes=10 * i), 0, "price", 1, Decimal(100), None, True, None) for i in range(n_orders)],
+        "rule_id long, placed_at timestamp, position int, kind string, con_id long, threshold decimal(18,8), at timestamp, is_more boolean, and_next boolean")
+    placed = rules.selectExpr("rule_id", "placed_at", "position AS last", "map(0, false) AS and_next")
+    changes = market_changes(rules, trades, clock_changes(rules), placed, ["ts", "seq"])
+    assert changes.count() < 0.1 * n_trades * n_orders
