@@ -3,12 +3,19 @@ contract dumps, and whole folder trees whose keys live in folder names."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.csv
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketframe.sources.store import path_exists
+
 BAR_FILE_KEYS = ["con_id", "bar_size", "basis"]
 BAR_FILE_COLUMNS = ["date", "open", "high", "low", "close", "volume", "wap", "trade_count"]
 
@@ -18,17 +25,53 @@ def _bar_date(bar_size: F.Column, start: F.Column) -> F.Column:
     return F.when(daily, F.date_format(start, "yyyyMMdd")).otherwise(F.date_format(start, "yyyyMMdd  HH:mm:ss"))
 
 
+def _runs(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The stretches of rows that agree in ``keys``, with their key."""
+    codes = np.array([batch.column(k).dictionary_encode("encode").indices.to_numpy() for k in keys])
+    starts = np.flatnonzero(np.append(True, np.any(codes[:, 1:] != codes[:, :-1], axis=0))) if batch.num_rows else []
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        yield tuple(batch.column(k)[start].as_py() for k in keys), batch.slice(start, end - start)
+
+
 def write_bar_files(bars: DataFrame, path: str) -> None:
-    """One date-ordered CSV per (con_id, bar_size, basis) in folders named by those keys.
+    """One date-ordered CSV per (con_id, bar_size, basis): ``bar_size=.../basis=.../con_id=....csv`` below ``path``.
 
     All rows of a key go to one task (``repartition`` on the keys), which
-    sorts them by bar start and writes them as that key's only file.  ``path``
-    must not exist yet: an export never replaces or deletes existing files.
+    sorts them by bar start and writes them as that key's only file.  Spark's
+    own writer makes a folder for every key and moves each file afterwards,
+    which takes longer than writing it; here a file is written once, in place.
+    A repeated task writes the same files again.  ``path`` must not exist yet:
+    an export never replaces or deletes existing files.
     """
+    if path_exists(bars.sparkSession, path):
+        raise FileExistsError(path)
     rows = bars.select(*BAR_FILE_KEYS, "bar_start", _bar_date(F.col("bar_size"), F.col("bar_start")).alias("date"),
                        *[F.col(c).cast("string").alias(c) for c in BAR_FILE_COLUMNS if c != "date"])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = pyarrow.fs.FileSystem.from_uri(path)
+        plain = pyarrow.csv.WriteOptions(include_header=False, quoting_style="none")
+        current = out = None
+        folders, n_files = set(), 0
+        for batch in batches:
+            for key, run in _runs(batch, BAR_FILE_KEYS):
+                if key != current:
+                    if out:
+                        out.close()
+                    con_id, bar_size, basis = (quote("__HIVE_DEFAULT_PARTITION__" if k is None else str(k), safe=" ") for k in key)
+                    folder = f"{top}/bar_size={bar_size}/basis={basis}"
+                    if folder not in folders:
+                        store.create_dir(folder)
+                        folders.add(folder)
+                    current, out, n_files = key, store.open_output_stream(f"{folder}/con_id={con_id}.csv"), n_files + 1
+                    out.write((",".join(BAR_FILE_COLUMNS) + "\n").encode())
+                pyarrow.csv.write_csv(run.select(BAR_FILE_COLUMNS), out, plain)
+        if out:
+            out.close()
+        yield pa.RecordBatch.from_arrays([pa.array([n_files], pa.int64())], ["n_files"])
+
     (rows.repartition(*BAR_FILE_KEYS).sortWithinPartitions(*BAR_FILE_KEYS, "bar_start").drop("bar_start")
-     .write.mode("errorifexists").partitionBy(*BAR_FILE_KEYS).option("header", True).csv(path))
+     .mapInArrow(write, "n_files long").write.format("noop").mode("overwrite").save())
 
 
 def import_csv_tree(spark: SparkSession, root: str, path_regex: str, keys: Sequence[str], columns: Sequence[str],
@@ -48,7 +91,8 @@ def import_csv_tree(spark: SparkSession, root: str, path_regex: str, keys: Seque
 
 def read_bar_files(spark: SparkSession, root: str) -> DataFrame:
     """Bars back from a tree written by ``write_bar_files``, typed, with the file each row came from."""
-    raw = import_csv_tree(spark, root, r"con_id=([^/]*)/bar_size=([^/]*)/basis=([^/]*)/", BAR_FILE_KEYS, BAR_FILE_COLUMNS)
+    raw = import_csv_tree(spark, root, r"bar_size=([^/]*)/basis=([^/]*)/con_id=([^/]*)\.csv$", ["bar_size", "basis", "con_id"], BAR_FILE_COLUMNS)
+    raw = raw.withColumns({k: F.url_decode(k) for k in ("bar_size", "basis")})
     d = F.col("date")
     start = F.when(d.rlike(r"^\d{8}$"), F.try_to_timestamp(d, F.lit("yyyyMMdd"))).otherwise(
         F.try_to_timestamp(F.regexp_replace(d, " +", " "), F.lit("yyyyMMdd HH:mm:ss")))
