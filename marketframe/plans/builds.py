@@ -31,7 +31,7 @@ HISTORY_UPDATE_BUILD_SQL = f"""
 WITH bars AS (SELECT DISTINCT con_id, basis, bar_start::DATE AS day FROM ({DAILY_BAR_LOAD_SQL}) WHERE bar_size = '1 day'),
 as_of AS (SELECT max(received_at)::DATE AS d FROM bar_responses),
 days AS (SELECT con_id, basis, unnest(generate_series(min(day)::TIMESTAMP, (SELECT d FROM as_of)::TIMESTAMP - INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS day
-         FROM bars GROUP BY ALL),
+         FROM bars GROUP BY con_id, basis),
 marked AS (SELECT con_id, basis, day, bars.day IS NULL AS missing,
                   count(bars.day) OVER (PARTITION BY con_id, basis ORDER BY day) AS island
            FROM days LEFT JOIN bars USING (con_id, basis, day) WHERE isodow(day) < 6),
