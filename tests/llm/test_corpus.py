@@ -170,6 +170,23 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert sorted(r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()) == [0, 100, 101]
 
 
+def test_copies_are_found_in_large_buckets_of_texts_that_are_half_alike(spark):
+    docs = []
+    for pair in range(300):  # texts of different pairs share a form of 150 words
+        own = [f"own{pair}.{i}" for i in range(30)]
+        edited = [f"new{pair}.{i}" if i in (5, 14, 23) else word for i, word in enumerate(own)]
+        docs += [(2 * pair + i, " ".join([f"form{i}" for i in range(150)] + end)) for i, end in enumerate((own, edited))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(600)}
+
+
+def test_block_similarities_match_those_of_single_pairs():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(-900, 900, n, dtype=np.int32))[:100] for n in (1, 30, 90, 150, 400, 2000)]
+    want = [[near_duplicates.similarity(a, b, 100) for b in sets] for a in sets[:4]]
+    assert np.allclose(near_duplicates.similarities(sets[:4], sets, 100), want)
+
+
 def test_long_texts_near_the_limit_are_judged_on_all_their_weighted_runs(spark):
     def runs(words):
         return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
@@ -246,6 +263,16 @@ def test_fuzzy_lines_keep_one_occurrence(spark):
     assert got == {1: f"{line}\nfirst own line with several words", 2: "short", 3: "short"}
 
 
+def test_repeats_are_found_among_many_lines_of_one_form(spark):
+    form = " ".join(f"form{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    spell = lambda n: "".join(chr(97 + int(d)) for d in str(n * 7919 + 10**7))
+    lines = [f"{form} {' '.join(spell(12 * pair + i) for i in range(12))} {end}" for pair in range(400) for end in ("one", "two")]
+    blocks = [[int(h) & b for b in fuzzy_lines.BLOCKS] for h in fuzzy_lines.simhashes(pa.array(lines))]
+    candidates = {i + 1 for i in range(0, 800, 2) if sum(a == b for a, b in zip(blocks[i], blocks[i + 1])) >= 2}
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), min_similarity=0.99).collect()
+    assert {r.doc_id for r in found} == candidates and len(candidates) > 250
+
+
 def test_archives_round_trip_with_chunks_and_revisits(spark, tmp_path):
     html = {1: "é" * 700, 2: "x" * 150, 3: "x" * 150, 4: "tiny", 5: "tiny", 6: None, None: "x" * 150}
     pages = spark.createDataFrame([(i, "http://a b\n.example/" if i == 1 else None, h) for i, h in html.items()], "page_id long, url string, html string")
