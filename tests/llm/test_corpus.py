@@ -170,16 +170,27 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert sorted(r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()) == [0, 100, 101]
 
 
-def test_copies_are_found_in_large_buckets_of_texts_that_are_half_alike(spark):
+@pytest.fixture(scope="module")
+def half_alike(spark):
+    """300 pairs of near copies; texts of different pairs share a form of 150 words."""
     docs = []
-    for pair in range(300):  # texts of different pairs share a form of 150 words
+    for pair in range(300):
         own = [f"own{pair}.{i}" for i in range(30)]
         edited = [f"new{pair}.{i}" if i in (5, 14, 23) else word for i, word in enumerate(own)]
         docs += [(2 * pair + i, " ".join([f"form{i}" for i in range(150)] + end)) for i, end in enumerate((own, edited))]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    return spark.createDataFrame(docs, "doc_id long, text string")
+
+
+def test_copies_are_found_in_large_buckets_of_texts_that_are_half_alike(half_alike):
+    found = near_duplicates.near_duplicates(half_alike).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(600)}
 
 
+def test_the_pipeline_keeps_one_text_of_each_pair_in_large_buckets(spark, half_alike):
+    kept = corpus_pipeline.STAGES[1][1](spark, half_alike, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 600, 2))
+
+
 def test_block_similarities_match_those_of_single_pairs():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(-900, 900, n, dtype=np.int32))[:100] for n in (1, 30, 90, 150, 400, 2000)]
