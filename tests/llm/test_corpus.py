@@ -191,6 +191,22 @@ def test_the_pipeline_keeps_one_text_of_each_pair_in_large_buckets(spark, half_a
     assert sorted(r.doc_id for r in kept) == list(range(0, 600, 2))
 
 
+def test_only_links_leave_the_comparison_of_large_buckets(spark, monkeypatch):
+    form = [f"form{i}" for i in range(650)]  # long texts just below the limit, but for one pair
+    docs = [(n, " ".join(form + [f"own{n}.{i}" for i in range(90)])) for n in range(200)]
+    docs.append((200, docs[7][1] + " and more"))
+    links, compared = [], near_duplicates.pairs_across_groups
+
+    def counted(*args, **options):
+        links.append(compared(*args, **options))
+        return links[0]
+
+    monkeypatch.setattr(near_duplicates, "pairs_across_groups", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {**{n: n for n in range(200)}, 200: 7}
+    assert links[0].count() <= 16  # the one pair, once for every bucket at most
+
+
 def test_block_similarities_match_those_of_single_pairs():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(-900, 900, n, dtype=np.int32))[:100] for n in (1, 30, 90, 150, 400, 2000)]
