@@ -280,6 +280,7 @@ def test_bounds_never_exceed_the_edits(line, edits):
     a, b = fuzzy_lines.letter_counts(pa.array([line, changed])).astype(int)
     assert max(np.maximum(a - b, 0).sum(), np.maximum(b - a, 0).sum()) <= 2 * len(edits)
     assert fuzzy_lines.surplus_runs(line, changed) <= 5 * 2 * len(edits)
+    assert fuzzy_lines.replaced_letters(line, changed) >= max(np.maximum(a - b, 0).sum(), np.maximum(b - a, 0).sum())
 
 
 def test_fuzzy_lines_keep_one_occurrence(spark):
@@ -294,10 +295,25 @@ def test_repeats_are_found_among_many_lines_of_one_form(spark):
     form = " ".join(f"form{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     spell = lambda n: "".join(chr(97 + int(d)) for d in str(n * 7919 + 10**7))
     lines = [f"{form} {' '.join(spell(12 * pair + i) for i in range(12))} {end}" for pair in range(400) for end in ("one", "two")]
-    blocks = [[int(h) & b for b in fuzzy_lines.BLOCKS] for h in fuzzy_lines.simhashes(pa.array(lines))]
-    candidates = {i + 1 for i in range(0, 800, 2) if sum(a == b for a, b in zip(blocks[i], blocks[i + 1])) >= 2}
     found = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), min_similarity=0.99).collect()
-    assert {r.doc_id for r in found} == candidates and len(candidates) > 250
+    assert {r.doc_id for r in found} == set(range(1, 800, 2))
+
+
+def test_lines_with_some_changed_words_are_found_at_every_length(spark):
+    rng, lines = random.Random(3), []
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9)))
+    for n_words, changes in ((7, 1), (15, 1), (30, 2), (70, 5), (150, 10)):  # made-up lines and their edited copies
+        for _ in range(100):
+            own = [word() for _ in range(n_words)]
+            copy = list(own)
+            for i in rng.sample(range(n_words), changes):
+                copy[i] = copy[i][:-2] + "zq"[:len(copy[i])]
+            lines += [" ".join(own), " ".join(copy)]
+    found = {r.doc_id for r in fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    for start in range(0, 1000, 200):
+        similar = {i + 1 for i in range(start, start + 200, 2) if 2 * (lines[i].count(" ") // 14 or 1) <= 0.1 * len(lines[i])}
+        assert len(found & similar) >= 0.9 * len(similar) > 50
+    assert found <= set(range(1, 1000, 2))
 
 
 def test_archives_round_trip_with_chunks_and_revisits(spark, tmp_path):
