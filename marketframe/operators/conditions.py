@@ -40,10 +40,16 @@ CONDITION = ["rule_id", "position", "kind", "is_more", "limit", "con_id"]
 
 
 def _ranges(ticks: DataFrame, period: list[str]) -> DataFrame:
-    at = F.struct("ts", "seq")
+    """Lowest, highest, first and last values of each instrument's periods.
+
+    ``day_trades`` numbers the trades of a day.  Ordered by (ts, seq) instead, all
+    trades of a task would be sorted in memory before they are aggregated.
+    """
     return ticks.groupBy("con_id", *period).agg(
         F.min("price").alias("p_low"), F.max("price").alias("p_high"), F.min("day_volume").alias("v_low"), F.max("day_volume").alias("v_high"),
-        F.min(at).alias("first"), F.max(at).alias("last"), F.max_by("price", at).alias("close"), F.max_by("day_volume", at).alias("v_close"))
+        F.struct(F.min("ts").alias("ts"), F.min_by("seq", "day_trades").alias("seq")).alias("first"),
+        F.struct(F.max("ts").alias("ts"), F.max_by("seq", "day_trades").alias("seq")).alias("last"),
+        F.max_by("price", "day_trades").alias("close"), F.max_by("day_volume", "day_trades").alias("v_close"))
 
 
 def _holds(low: Column, high: Column) -> Column:
@@ -77,8 +83,9 @@ def market_changes(conditions: DataFrame, trades: DataFrame, others: DataFrame,
     Repeats of the present truth may be among the rows.
     """
     t = distinct_by(trades.select("con_id", "ts", "seq", "price", F.coalesce("size", F.lit(0)).alias("size")), "seq")
-    t = t.withColumns({period: F.date_trunc(period, "ts") for period in PERIODS})
-    ticks = stored(running_totals(t, ["con_id", "day"], ["ts", "seq"], {"day_volume": "size"}), "watched-trades")
+    t = stored(t.withColumn("day", F.date_trunc("day", "ts")), "watched-trades")
+    t = running_totals(t, ["con_id", "day"], ["ts", "seq"], {"day_volume": "size", "day_trades": F.lit(1)}, last_per_ts="seq" not in moment)
+    ticks = stored(t.withColumns({period: F.date_trunc(period, "ts") for period in PERIODS[1:]}).drop("size"), "day-volumes")
     order = Window.partitionBy("con_id").orderBy("day")
     days = _ranges(ticks, ["day"]).select("*", F.lag("close").over(order).alias("previous"), F.lead("first.ts").over(order).alias("next"))
 
@@ -105,7 +112,9 @@ def market_changes(conditions: DataFrame, trades: DataFrame, others: DataFrame,
                    .unionByName(closed.select(*_change("last", F.col("after")))))
         inside = crossed.join(needed, key, "left_semi").select(*CONDITION, period)
         if finer:
-            rows = stored(_truths(inside.join(_ranges(ticks, [period, finer]), ["con_id", period]))
+            # The finer ranges of all other periods would only fill memory.
+            opened = ticks.join(inside.select("con_id", period).distinct(), ["con_id", period], "left_semi")
+            rows = stored(_truths(inside.join(_ranges(opened, [period, finer]), ["con_id", period]))
                           .select(*CONDITION, finer, "first", "last", "truth", "after"), f"condition-{finer}s")
     value = _value("price", "day_volume")
     single = inside.join(ticks, ["con_id", period]).withColumn("at", F.struct("ts", "seq"))
@@ -217,7 +226,5 @@ def conditional_orders(order_terms: DataFrame, order_log: DataFrame, trades: Dat
     orders = distinct_by(order_terms.where(F.size("conditions") > 0), "order_id").select("order_id", "conditions").join(placed, "order_id", "left")
     rules = orders.select(F.col("order_id").alias("rule_id"), "placed_at", F.posexplode("conditions").alias("position", "c")).select(
         "rule_id", "placed_at", "position", "c.*")
-    at_once = distinct_by(watched(trades, rules).select("con_id", "ts", "seq", "price", "size"), "seq").groupBy("con_id", "ts").agg(
-        F.max_by("price", "seq").alias("price"), F.sum("size").alias("size"), F.max("seq").alias("seq"))
-    hits = first_moments(rules.where("placed_at IS NOT NULL"), at_once, executions, ["ts"])
+    hits = first_moments(rules.where("placed_at IS NOT NULL"), watched(trades, rules), executions, ["ts"])
     return orders.join(hits, F.col("order_id") == F.col("rule_id"), "left").select("order_id", "placed_at", F.col("ts").alias("active_at"))

@@ -5,8 +5,10 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketframe.operators.conditions import clock_changes, conditional_orders, market_changes
+from marketframe.operators.asof import running_totals
+from marketframe.operators.conditions import _ranges, clock_changes, conditional_orders, market_changes
 from marketframe.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -85,3 +87,17 @@ def test_orders_on_a_busy_instrument_look_at_few_single_trades(spark):
     placed = rules.selectExpr("rule_id", "placed_at", "position AS last", "map(0, false) AS and_next")
     changes = market_changes(rules, trades, clock_changes(rules), placed, ["ts", "seq"])
     assert changes.count() < 0.1 * n_trades * n_orders
+
+
+def test_ranges_of_a_period_are_aggregated_without_sorting_trades(spark):
+    """Made-up trades; two at one time stand for that moment with the later price and the volume of both."""
+    trades = spark.createDataFrame([(1, T0, 7, Decimal(5), Decimal(2)), (1, T0, 8, Decimal(3), Decimal(1)), (1, T0 + US, 2, Decimal(4), Decimal(6))],
+                                   "con_id long, ts timestamp, seq long, price decimal(18,8), size decimal(19,8)")
+    ticks = running_totals(trades.selectExpr("*", "date_trunc('day', ts) AS day"), ["con_id", "day"], ["ts", "seq"],
+                           {"day_volume": "size", "day_trades": F.lit(1)}, last_per_ts=True)
+    assert [(r.seq, r.price, r.day_volume) for r in ticks.orderBy("ts").collect()] == [(8, 3, 3), (2, 4, 9)]
+    ranges = _ranges(spark.createDataFrame(ticks.collect(), ticks.schema), ["day"])
+    day = ranges.first()
+    assert (day.p_low, day.p_high, day.v_low, day.v_high, day.close, day.v_close) == (3, 4, 3, 9, 4, 9)
+    assert (day["first"].seq, day["last"].seq) == (8, 2)
+    assert "Sort" not in ranges._jdf.queryExecution().executedPlan().toString()
