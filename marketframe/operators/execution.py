execution_benchmarks: running totals of trades are formed once

Symptom: The query shuffled about 20 times as much as it read, as all trades were prepared anew for each lookup in their totals.
Evidence: the profiler's quick run shows 94 MB of shuffle written and 132 MB read for execution_benchmarks; the event log shows the trades dealt out by instrument and hour six times, twice of them for the two ends of the order windows.
Fix: Totals are stored once, next trade times and running totals share one shuffle by instrument and hour, and both ends of a window are looked up together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1320 -> 1178 s, shuffle 9.56 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 2.57 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 377 -> 470 MB; at 6 GB of input CPU 5266 -> 4060 s, shuffle 58.29 -> 34.38 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 15.63 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1211 -> 1045 s, shuffle 9.12 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 2.54 GB, longest task 7 -> 16 s, peak JVM execution memory of a task 377 -> 470 MB.

@@ -12,29 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marketframe.functions.exprs import right_code, side_sign
-from marketframe.operators.asof import asof_join, running_totals, with_next_time
+from marketframe.functions.exprs import bucket_id, right_code, side_sign
+from marketframe.llm.groups import stored
+from marketframe.operators.asof import BUCKET_SECONDS, asof_join, running_totals, with_next_time
 from marketframe.operators.common import distinct_by
 from marketframe.operators.orders import clean_action, distinct_fills, latest_order_rows
 
 
 def trade_totals(trades: DataFrame) -> DataFrame:
     """Distinct trades with running totals per instrument in (ts, seq) order: volume, notional and
-    the time-weighted price integral up to each trade.  A trade without a size has volume 0."""
+    the time-weighted price integral up to each trade.  A trade without a size has volume 0.
+
+    The totals are stored, as every lookup in them would otherwise shuffle all trades anew."""
     t = distinct_by(trades.select("con_id", "ts", "seq", "price", F.coalesce("size", F.lit(0).cast(trades.schema["size"].dataType)).alias("size")), "seq")
-    t = with_next_time(t, ["con_id"])
+    # Joins drop missing keys from one side only; dropped here, both sides can share one shuffle.
+    t = t.withColumn("bucket", bucket_id(F.col("ts"), BUCKET_SECONDS)).where("con_id IS NOT NULL AND bucket IS NOT NULL")
+    t = with_next_time(t, ["con_id"], bucket="bucket")
     stood = (F.unix_micros(F.coalesce("next_ts", "ts")) - F.unix_micros("ts")).cast("double") / 1e6
     t = t.withColumn("__pv", F.col("price") * F.col("size")).withColumn("__tw", F.col("price").cast("double") * stood)
-    return running_totals(t, ["con_id"], ["ts", "seq"], {"cum_vol": "size", "cum_pv": "__pv", "cum_tw": "__tw"})
+    t = running_totals(t, ["con_id"], ["ts", "seq"], {"cum_vol": "size", "cum_pv": "__pv", "cum_tw": "__tw"}, bucket="bucket")
+    return stored(t.drop("bucket", "size", "__pv", "__tw"), "trade-totals")
 
 
 def window_sums(windows: DataFrame, totals: DataFrame) -> DataFrame:
-    """For rows with (con_id, w_start, w_end): volume, notional and time-weighted price over trades
-    with w_start <= ts <= w_end, plus the first trade time in the window."""
+    """For distinct rows with (con_id, w_start, w_end): volume, notional and time-weighted price over
+    trades with w_start <= ts <= w_end, plus the first trade time in the window."""
     cols = ["ts", "price", "next_ts", "cum_vol", "cum_pv", "cum_tw"]
-    at_end = asof_join(windows, totals, ["con_id"], left_ts="w_end", right_cols=cols, prefix="e_")
-    before = at_end.withColumn("__pre", F.col("w_start") - F.expr("INTERVAL 1 MICROSECOND"))
-    both = asof_join(before, totals, ["con_id"], left_ts="__pre", right_cols=cols, prefix="s_").drop("__pre")
+    # Both ends of a window are looked up at once: its last trade, and the last one before it.
+    ends = windows.withColumn("__last", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
+        "__at", F.when(F.col("__last"), F.col("w_end")).otherwise(F.col("w_start") - F.expr("INTERVAL 1 MICROSECOND")))
+    found = asof_join(ends, totals, ["con_id"], left_ts="__at", right_cols=cols, prefix="t_")
+    hit = F.struct(*[F.col(f"t_{c}").alias(c) for c in cols])
+    both = found.groupBy(*windows.columns).agg(F.max(F.when(F.col("__last"), hit)).alias("e"), F.max(F.when(~F.col("__last"), hit)).alias("s"))
+    both = both.select(*windows.columns, *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("e", "s") for c in cols])
     first_ts = F.coalesce(F.col("s_next_ts"), F.col("__con_first"))
     firsts = totals.groupBy("con_id").agg(F.min("ts").alias("__con_first"))
     both = both.join(firsts, "con_id", "left")

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql.types import DecimalType
 
+from marketframe.operators.asof import running_totals, with_next_time
 from marketframe.operators.execution import reference_peg_deviation, trade_totals, window_sums
 from marketframe.sources.tables import SCHEMAS
 
@@ -69,6 +70,28 @@ def test_window_sums_match_direct(spark):
             assert abs(r.twap - twap) < 1e-6
 
 
+def test_running_totals_and_next_times_share_one_shuffle(spark):
+    """Rows that lie in their buckets already are not dealt out again."""
+    rows = spark.createDataFrame([(1, T0 + dt.timedelta(minutes=20 * i), i, i) for i in range(9)], "con_id long, ts timestamp, seq long, size long")
+    rows = rows.selectExpr("*", "hour(ts) AS bucket").repartition("con_id", "bucket")
+    got = running_totals(with_next_time(rows, ["con_id"], bucket="bucket"), ["con_id"], ["ts", "seq"], {"total": "size"}, bucket="bucket")
+    assert [(r.total, r.next_ts is None) for r in got.orderBy("seq").collect()] == [(i * (i + 1) // 2, i == 8) for i in range(9)]
+    local = with_next_time(rows, ["con_id"], bucket="bucket").selectExpr("*", "sum(size) OVER (PARTITION BY con_id, bucket ORDER BY ts) AS part")
+    assert shuffles(local) == shuffles(with_next_time(rows, ["con_id"], bucket="bucket"))
+
+
+def test_windows_are_looked_up_in_stored_totals_once(spark):
+    trades = spark.createDataFrame([(1, T0, 1, Decimal(5), Decimal(2), "X", None, False, False)], SCHEMAS["trades"])
+    windows = spark.createDataFrame([(1, 1, T0, T0)], "w_id long, con_id long, w_start timestamp, w_end timestamp")
+    totals = trade_totals(trades)
+    assert shuffles(totals) == 0
+    assert shuffles(window_sums(windows, totals)) <= 8
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
 def _direct_breach(order, trades):
     """First trade at or after the order whose price crosses the trailing level, walked trade by trade."""
     perm, con, ts, action, pct, amt, init = order
