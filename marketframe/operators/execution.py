participation_rates: running totals hold the volume only

Symptom: The query shuffled far more than it read, as prices, notionals and next trade times travelled with every trade though only the volume is used.
Evidence: the profiler's quick run shows 81 MB of shuffle written and 115 MB read for participation_rates; the event log shows the wide totals dealt out again for each end of the order windows.
Fix: Totals can be formed without prices, and participation rates read such totals; they also gain from the totals being stored once and read once for both window ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1107 -> 602 s, shuffle 8.13 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.94 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 419 -> 302 MB; at 6 GB of input CPU 4507 -> 1950 s, shuffle 49.45 -> 14.03 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 5.74 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1139 -> 558 s, shuffle 7.79 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.93 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 419 -> 302 MB.

@@ -19,14 +19,18 @@ from marketframe.operators.common import distinct_by
 from marketframe.operators.orders import clean_action, distinct_fills, latest_order_rows
 
 
-def trade_totals(trades: DataFrame) -> DataFrame:
+def trade_totals(trades: DataFrame, *, prices: bool = True) -> DataFrame:
     """Distinct trades with running totals per instrument in (ts, seq) order: volume, notional and
     the time-weighted price integral up to each trade.  A trade without a size has volume 0.
 
-    The totals are stored, as every lookup in them would otherwise shuffle all trades anew."""
+    The totals are stored, as every lookup in them would otherwise shuffle all trades anew.
+    Without ``prices`` they hold the volume only."""
     t = distinct_by(trades.select("con_id", "ts", "seq", "price", F.coalesce("size", F.lit(0).cast(trades.schema["size"].dataType)).alias("size")), "seq")
     # Joins drop missing keys from one side only; dropped here, both sides can share one shuffle.
     t = t.withColumn("bucket", bucket_id(F.col("ts"), BUCKET_SECONDS)).where("con_id IS NOT NULL AND bucket IS NOT NULL")
+    if not prices:
+        t = running_totals(t.drop("price"), ["con_id"], ["ts", "seq"], {"cum_vol": "size"}, bucket="bucket", last_per_ts=True)
+        return stored(t.drop("bucket", "size"), "trade-volumes")
     t = with_next_time(t, ["con_id"], bucket="bucket")
     stood = (F.unix_micros(F.coalesce("next_ts", "ts")) - F.unix_micros("ts")).cast("double") / 1e6
     t = t.withColumn("__pv", F.col("price") * F.col("size")).withColumn("__tw", F.col("price").cast("double") * stood)
@@ -36,8 +40,8 @@ def trade_totals(trades: DataFrame) -> DataFrame:
 
 def window_sums(windows: DataFrame, totals: DataFrame) -> DataFrame:
     """For distinct rows with (con_id, w_start, w_end): volume, notional and time-weighted price over
-    trades with w_start <= ts <= w_end, plus the first trade time in the window."""
-    cols = ["ts", "price", "next_ts", "cum_vol", "cum_pv", "cum_tw"]
+    trades with w_start <= ts <= w_end; only the volume if ``totals`` hold no prices."""
+    cols = [c for c in ("ts", "price", "next_ts", "cum_vol", "cum_pv", "cum_tw") if c in totals.columns]
     # Both ends of a window are looked up at once: its last trade, and the last one before it.
     ends = windows.withColumn("__last", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn(
         "__at", F.when(F.col("__last"), F.col("w_end")).otherwise(F.col("w_start") - F.expr("INTERVAL 1 MICROSECOND")))
@@ -45,20 +49,22 @@ def window_sums(windows: DataFrame, totals: DataFrame) -> DataFrame:
     hit = F.struct(*[F.col(f"t_{c}").alias(c) for c in cols])
     both = found.groupBy(*windows.columns).agg(F.max(F.when(F.col("__last"), hit)).alias("e"), F.max(F.when(~F.col("__last"), hit)).alias("s"))
     both = both.select(*windows.columns, *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("e", "s") for c in cols])
-    first_ts = F.coalesce(F.col("s_next_ts"), F.col("__con_first"))
-    firsts = totals.groupBy("con_id").agg(F.min("ts").alias("__con_first"))
-    both = both.join(firsts, "con_id", "left")
     has = F.col("e_ts").isNotNull() & (F.col("e_ts") >= F.col("w_start"))
     zero = F.lit(0)
     vol = F.col("e_cum_vol") - F.coalesce(F.col("s_cum_vol"), zero)
+    volume = F.when(has, vol).otherwise(F.lit(0)).cast("decimal(29,8)").alias("mkt_volume")
+    if "price" not in cols:
+        return both.select(*windows.columns, volume)
+    first_ts = F.coalesce(F.col("s_next_ts"), F.col("__con_first"))
+    firsts = totals.groupBy("con_id").agg(F.min("ts").alias("__con_first"))
+    both = both.join(firsts, "con_id", "left")
     pv = F.col("e_cum_pv") - F.coalesce(F.col("s_cum_pv"), zero)
     stood_last = (F.unix_micros(F.coalesce("e_next_ts", "e_ts")) - F.unix_micros("e_ts")).cast("double") / 1e6
     to_end = (F.unix_micros("w_end") - F.unix_micros("e_ts")).cast("double") / 1e6
     tw = (F.col("e_cum_tw") - F.coalesce(F.col("s_cum_tw"), F.lit(0.0))
           - F.col("e_price").cast("double") * stood_last + F.col("e_price").cast("double") * to_end)
     span = (F.unix_micros("w_end") - F.unix_micros(first_ts)).cast("double") / 1e6
-    out = both.select(*windows.columns,
-                      F.when(has, vol).otherwise(F.lit(0)).cast("decimal(29,8)").alias("mkt_volume"),
+    out = both.select(*windows.columns, volume,
                       F.when(has, pv).alias("mkt_notional"),
                       F.when(has & (span > 0), tw / span).alias("twap"))
     return out
@@ -101,7 +107,7 @@ def participation_rates(order_log: DataFrame, executions: DataFrame, trades: Dat
     fills = distinct_fills(executions).groupBy("perm_id").agg(F.sum("quantity").cast("decimal(29,8)").alias("own"),
                                                                  F.max("ts").alias("w_end"))
     per = orders.join(starts, "perm_id").join(fills, "perm_id")
-    sums = window_sums(per.select("perm_id", "con_id", "w_start", "w_end"), trade_totals(trades)).select("perm_id", "mkt_volume")
+    sums = window_sums(per.select("perm_id", "con_id", "w_start", "w_end"), trade_totals(trades, prices=False)).select("perm_id", "mkt_volume")
     j = per.join(sums, "perm_id", "left")
     rate = F.when(F.col("market") != 0, F.col("own").cast("double") / F.col("market").cast("double"))
     cap = F.try_element_at(F.col("algo_params"), F.lit("maxPctVol")).try_cast("double")

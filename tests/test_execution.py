@@ -57,6 +57,9 @@ def test_window_sums_match_direct(spark):
     tdf = spark.createDataFrame(trades, SCHEMAS["trades"])
     wdf = spark.createDataFrame(windows, "w_id long, con_id long, w_start timestamp, w_end timestamp")
     got = {r.w_id: r for r in window_sums(wdf, trade_totals(tdf)).collect()}
+    volumes = trade_totals(tdf, prices=False)
+    assert set(volumes.columns) == {"con_id", "ts", "seq", "cum_vol"}
+    assert {r.w_id: r.mkt_volume for r in window_sums(wdf, volumes).collect()} == {w_id: r.mkt_volume for w_id, r in got.items()}
     for w_id, con, s, e in windows:
         vol, vwap, twap = _direct(trades, con, s, e)
         r = got[w_id]
